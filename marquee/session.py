@@ -85,3 +85,16 @@ def makedirs_local(path: str) -> str:
     """Create a local folder (used only for embedded test databases)."""
     os.makedirs(local_path(path), exist_ok=True)
     return local_path(path)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle functions of ``module_name`` by value when Spark sends them to Python workers.
+
+    Workers then need only PySpark, NumPy and pandas installed, not this
+    package on their path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
