@@ -35,7 +35,8 @@ def sliding_counts_from_panes(panes: DataFrame, key: str, size: int = 300, slide
     block = max(block_panes, length)
     p, c = F.col("pane"), F.col("c")
     blocks = F.array_distinct(F.array(F.floor((p + 1) / block), F.floor((p + length) / block)))
-    spread = panes.select(key, "pane", "c", F.explode(blocks).cast("bigint").alias("blk"))
+    spread = panes.select(key, "pane", "c",
+                          F.explode(blocks.cast("array<bigint>")).alias("blk"))
     start = F.greatest(p + 1, F.col("blk") * block)
     stop = p + length + 1
     block_end = (F.col("blk") + 1) * block

@@ -74,8 +74,8 @@ SELECT arrival_ts, line, {_group(1)} AS host, {_group(3)} AS remote_user,
 FROM access_log
 """
 
-_URL = f"list_extract(regexp_extract_all({_group(5)}, '\\S+'), 2)"
+URL_OF_LINE_SQL = f"list_extract(regexp_extract_all({_group(5)}, '\\S+'), 2)"
 
-REQUEST_URLS_SQL = f"SELECT arrival_ts, {_URL} AS url FROM access_log"
+REQUEST_URLS_SQL = f"SELECT arrival_ts, {URL_OF_LINE_SQL} AS url FROM access_log"
 
-URL_HIT_COUNTS_SQL = f"SELECT {_URL} AS url, count(*) AS n FROM access_log GROUP BY url"
+URL_HIT_COUNTS_SQL = f"SELECT {URL_OF_LINE_SQL} AS url, count(*) AS n FROM access_log GROUP BY url"
