@@ -138,6 +138,18 @@ def movie_rating_bags(spark: SparkSession, data_dir: str) -> DataFrame:
                          sort_fields=["user_id", "rating_time", "rating"], name="ratings")
 
 
+def movie_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release text parsed as ``d-MMM-yyyy`` into a date and UTC epoch seconds (NULL when invalid)."""
+    movies = _movies(spark, data_dir).select("movie_id", "release_text")
+    parsed = movies.withColumn("release_date", release_date("release_text"))
+    return parsed.withColumn("release_time", epoch_seconds("release_date"))
+
+
+def ascii_movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's title with every character outside U+0000..U+007F deleted."""
+    return _movies(spark, data_dir).select("movie_id", ascii_only("title").alias("title_ascii"))
+
+
 # Reference SQL for the reports above, over tables registered under their own
 # names; tests run it on DuckDB and compare rows with the Spark jobs.
 
@@ -218,3 +230,16 @@ SELECT movie_id,
             ORDER BY user_id NULLS FIRST, rating_time NULLS FIRST, rating NULLS FIRST) AS ratings
 FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
 """
+
+MOVIE_RELEASE_DATES_SQL = """
+SELECT movie_id, release_text, d AS release_date, CAST(epoch(d) AS BIGINT) AS release_time
+FROM (SELECT movie_id, release_text,
+             CAST(CASE WHEN regexp_full_match(release_text,
+                  '[0-9]{1,2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}')
+                  THEN try_strptime(release_text, '%d-%b-%Y') END AS DATE) AS d
+      FROM movies) t
+"""
+
+ASCII_MOVIE_TITLES_SQL = """
+SELECT movie_id, regexp_replace(title, '[^\\x00-\\x7F]', '', 'g') AS title_ascii FROM movies
+"""
