@@ -85,11 +85,12 @@ def write_staging_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with comma-separated text that reads back without loss.
 
     Fields holding separators, quotes or line breaks are quoted (RFC 4180
-    doubling), blanks are kept, NULL is written as nothing and the empty
-    string as ``""``.
+    doubling), blanks are kept, the empty string is written as ``""`` and
+    NULL as ``\\N``, so the two stay apart (a text equal to ``\\N`` itself
+    would read back as NULL).
     """
     (df.write.mode("overwrite")
-       .option("quote", '"').option("escape", '"')
+       .option("quote", '"').option("escape", '"').option("nullValue", "\\N")
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .option("encoding", "UTF-8")
        .csv(path))
@@ -98,7 +99,7 @@ def write_staging_csv(df: DataFrame, path: str) -> None:
 STAGING_CSV_OPTIONS = {
     "sep": ",", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8", "mode": "FAILFAST",
+    "nullValue": "\\N", "encoding": "UTF-8", "mode": "FAILFAST",
 }
 
 
