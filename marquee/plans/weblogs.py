@@ -48,7 +48,20 @@ def sliding_url_counts_table(log: DataFrame, size: int = 300, slide: int = 1) ->
 def top_urls_table(log: DataFrame, size: int = 300, slide: int = 1, k: int = 10) -> DataFrame:
     """The ``k`` most requested URLs of each sliding window over a log table."""
     counts = sliding_url_counts_table(log, size, slide)
-    return top_per_window(counts, "window_end", "url", k)
+    return top_per_window(counts, "window_end", "url", k).select(
+        "window_end", F.col("rank").cast("int"), "url", "n")
+
+
+def url_window_counts(spark: SparkSession, data_dir: str, size: int = 300,
+                      slide: int = 1) -> DataFrame:
+    """Requests per URL in every 300-second window sliding by a second, over the whole log table."""
+    return sliding_url_counts_table(read_table(spark, data_dir, "access_log"), size, slide)
+
+
+def url_window_top(spark: SparkSession, data_dir: str, size: int = 300, slide: int = 1,
+                   k: int = 10) -> DataFrame:
+    """Top ``k`` URLs of every sliding window with rows, over the whole log table."""
+    return top_urls_table(read_table(spark, data_dir, "access_log"), size, slide, k)
 
 
 # Reference SQL over the tables registered under their own names. The pattern is
