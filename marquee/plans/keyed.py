@@ -72,11 +72,14 @@ def fetch_rating_rows(spark: SparkSession, data_dir: str,
                       keys: Sequence[str] = ("1", "33")) -> DataFrame:
     """Every cell of the wide rating rows of the given row keys.
 
-    The key filter is pushed below both aggregates, so only the requested
-    users' ratings are folded.
+    Row keys are user ids in decimal, so canonical decimal keys also become
+    a numeric ``user_id IN (...)`` filter that reaches the Parquet scan;
+    only the requested users' ratings are read and folded. A key that is not
+    a canonical decimal (``'01'``) matches no row.
     """
-    wide = wide_rating_rows(read_table(spark, data_dir, "ratings"))
-    return fetch_wide_rows(wide, keys, "rating", "movie_id", "rating")
+    ids = [int(k) for k in keys if k.lstrip("-").isdigit() and str(int(k)) == k]
+    ratings = read_table(spark, data_dir, "ratings").filter(F.col("user_id").isin(ids))
+    return fetch_wide_rows(wide_rating_rows(ratings), keys, "rating", "movie_id", "rating")
 
 
 def latest_rating_versions(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:

@@ -116,3 +116,22 @@ def test_oldest_good_titles_sort_null_release_first(spark, sf_dir):
     rows = _ordered(ratings.oldest_good_titles(spark, sf_dir), [])
     keys = [(r.release_time is not None, r.release_time or 0, r.movie_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plans_push_filters_and_prune_columns(spark, sf_dir):
+    assert "EqualTo(state,QA)" in _plan(keyed.cities_by_state(spark, sf_dir))
+    assert "In(user_id, [1,33])" in _plan(keyed.fetch_rating_rows(spark, sf_dir))
+    occ = _plan(people.ratings_by_occupation(spark, sf_dir))
+    assert "ReadSchema: struct<user_id:bigint>" in occ
+    assert "TakeOrderedAndProject" in _plan(ratings.lowest_rated_titles(spark, sf_dir))
+    for job in (ratings.highest_rated_titles, weblogs.url_hit_counts, text.sentence_tokens):
+        plan = _plan(job(spark, sf_dir))
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_fetch_unknown_and_non_canonical_keys(spark, sf_dir):
+    assert keyed.fetch_rating_rows(spark, sf_dir, keys=("01", "-5", "999999999")).count() == 0
