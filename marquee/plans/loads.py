@@ -68,8 +68,13 @@ def movie_names_table(spark: SparkSession, data_dir: str, table: str = "names")
 
 
 def rating_month(rating_time: str = "rating_time"):
-    """UTC month of an epoch-seconds column as ``yyyy-MM`` text."""
-    return F.date_format(F.timestamp_seconds(F.col(rating_time)), "yyyy-MM")
+    """UTC month of an epoch-seconds column as ``yyyy-MM`` text.
+
+    The day is taken from whole days since the epoch, so the label does not
+    depend on the session time zone.
+    """
+    day = F.date_from_unix_date(F.floor(F.col(rating_time) / F.lit(86400)).cast("int"))
+    return F.date_format(day, "yyyy-MM")
 
 
 def ratings_by_month_table(spark: SparkSession, data_dir: str,
