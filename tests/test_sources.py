@@ -158,3 +158,19 @@ def test_loaders_on_made_up_lines(spark):
                                    ("u.user", 3, "9|20|||")], "file STRING, line_no BIGINT, line STRING")
     got = rows_of(load_lines(users, "|", USER_FIELDS, True, f"{db}.u", f"{db}.uq").drop("file"))
     assert got == [(1, 7, None, "M", "x", "05201"), (3, 9, 20, None, None, None)]
+
+
+def test_join_across_sources(spark, sf_dir):
+    folder = job_dir(spark, "test_cross")
+    users = spark.read.parquet(f"{sf_dir}/users.parquet")
+    users.write.json(f"{folder}/users_json")
+    url = people.derby_url(f"{folder}/db")
+    users.write.jdbc(url, "USERS", mode="overwrite", properties=PROPS)
+    expected = rows_of(people.ratings_by_occupation(spark, sf_dir))
+    from_json = people.ratings_by_occupation(
+        spark, sf_dir, users_format="json",
+        users_options={"path": f"{folder}/users_json", "primitivesAsString": "false"})
+    from_db = people.ratings_by_occupation(
+        spark, sf_dir, users_format="jdbc", users_options={"url": url, "dbtable": "USERS", **PROPS})
+    assert rows_of(from_json) == expected
+    assert rows_of(from_db) == expected
