@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,12 +80,6 @@ def ensure_database(spark: SparkSession, name: str = "marquee") -> str:
     return name
 
 
-def makedirs_local(path: str) -> str:
-    """Create a local folder (used only for embedded test databases)."""
-    os.makedirs(local_path(path), exist_ok=True)
-    return local_path(path)
-
-
 def ship_by_value(module_name: str) -> None:
     """Pickle functions of ``module_name`` by value when Spark sends them to Python workers.
 

@@ -6,7 +6,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from marquee.functions.dates import epoch_seconds, release_date
 from marquee.functions.logs import parsed_log_columns, request_url
