@@ -22,16 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.suffixes import SuffixArray
-from marquee.llm.texts import (TextBlock, blocks, lists, map_blocks, member, range_hashes,
-                               byte_codes, ship_package, small_enough, text_key, true_runs)
+from marquee.llm.texts import (TextBlock, blocks, byte_codes, map_blocks, member, range_hashes,
+                               ship_package, text_key, true_runs)
 from marquee.session import job_dir
 from marquee.sources.files import read_table
 
 LENGTH = 400
 RUN = 16
 #: Stretches of one anchor in a shard, and bytes of stretches that a suffix array takes at a time.
-SHARD_STRETCHES = 4096
-SHARD_BYTES = 2 << 20
+SHARD_STRETCHES = 1024
+SHARD_BYTES = 1 << 19
 STEP = 1 << 22
 
 
@@ -109,7 +109,7 @@ def _search_shard(rows: list[dict], length: int) -> Iterator[dict]:
     """Repeated strings of a shard as ranges of starts; strings of split anchors for the merge."""
     rows = list({(r["anchor"], r["content"]): r for r in rows}.values())
     array = SuffixArray([r["bytes"] for r in rows])
-    shared = array.common_prefixes()
+    shared = array.common_prefixes(length)
     n = len(array.text)
     repeated = np.zeros(n, bool)
     repeated[array.order] = (shared[:n] >= length) | (shared[1:] >= length)
@@ -125,9 +125,9 @@ def _search_shard(rows: list[dict], length: int) -> Iterator[dict]:
             split.setdefault(r["anchor"], []).append(i)
     if not split:
         return
-    codes = (array.text - 1).astype(np.uint8)
+    data = np.frombuffer(b"\0".join([*(r["bytes"] for r in rows), b""]), np.uint8)
     whole = np.flatnonzero(array.left >= length)
-    hashes = range_hashes(byte_codes(lower=False)[codes], whole, whole + length)
+    hashes = range_hashes(byte_codes(lower=False)[data], whole, whole + length)
     owner = np.searchsorted(array.start, whole, "right") - 1
     for anchor, members in split.items():
         own = np.isin(owner, members)
@@ -200,7 +200,7 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     wanted = (different.join(shards, "anchor").groupBy("a", "b").agg(
         F.collect_list(F.struct("anchor", "content", "low", "n", "shards")).alias("wanted")))
     wanted.write.parquet(f"{path}/wanted")
-    wanted = small_enough(spark.read.parquet(f"{path}/wanted"), 400)
+    wanted = spark.read.parquet(f"{path}/wanted")
     cut = (texts.join(wanted, ["a", "b"]).select("text", "wanted")
                 .mapInArrow(_cut_out(length), "anchor bigint, content bigint, n int, shards int, bytes binary")
                 .withColumn("shard", F.pmod("content", "shards")))
@@ -263,7 +263,7 @@ def remove_repeated_text(docs: DataFrame, text_col: str = "text", length: int =
     texts = docs.select(key["a"].alias("a"), key["b"].alias("b"),
                         F.coalesce(text_col, F.lit("")).alias("text"))
     repeated_starts(texts, length).write.parquet(path)
-    starts = small_enough(spark.read.parquet(path).toDF("_a", "_b", "_starts"), 200)
+    starts = spark.read.parquet(path).toDF("_a", "_b", "_starts")
     joined = docs.join(starts, (key["a"] == F.col("_a")) & (key["b"] == F.col("_b")), "left")
     return map_blocks(joined.drop("_a", "_b"), text_col,
                       "removed_spans array<struct<start: int, end: int>>, kept_bytes binary",

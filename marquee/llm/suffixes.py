@@ -8,7 +8,7 @@ import numpy as np
 class SuffixArray:
     """The suffixes of several strings in order; equal ones are ordered by position.
 
-    Suffixes are ranked by their first seven bytes, then each group of equal
+    Suffixes are ranked by their first few bytes, then each group of equal
     rank is refined by the ranks found ``h`` bytes further on, which doubles
     ``h``; groups of one need no more work. A suffix ends with its string.
     """
@@ -17,58 +17,67 @@ class SuffixArray:
         joined = np.frombuffer(b"\0".join([*strings, b""]), np.uint8)
         self.length = np.fromiter(map(len, strings), np.int64, len(strings))
         self.start = np.cumsum(self.length + 1) - self.length - 1
-        n = len(joined)
-        self.text = joined.astype(np.int16) + 1
+        #: Bytes as small numbers from 1 on; 0 ends a string.
+        self.text = (np.cumsum(np.bincount(joined, minlength=256) > 0)).astype(np.int16)[joined]
         self.text[self.start + self.length] = 0
-        self.left = np.repeat(self.start + self.length, self.length + 1) - np.arange(n)
+        self.left = (np.repeat(self.start + self.length, self.length + 1)
+                     - np.arange(len(joined))).astype(np.int32)
         self._sort()
 
     def _sort(self) -> None:
-        n, h = len(self.text), 7
+        n = len(self.text)
+        width = max(n.bit_length(), 1)
+        if 3 * width > 63:
+            raise ValueError(f"{n} bytes are too many for one suffix array")
+        symbol = int(self.text.max(initial=1)).bit_length()
+        h = (63 - width) // symbol
         padded = np.concatenate([self.text, np.zeros(h, np.int16)]).astype(np.int64)
-        key, open_ = padded[:n] << 54, padded[:n] != 0
+        key, inside = padded[:n].copy(), padded[:n] != 0
         for j in range(1, h):
-            key |= np.where(open_, padded[j:n + j], 0) << (54 - 9 * j)
-            open_ &= padded[j:n + j] != 0
-        self.order = np.argsort(key)
-        self.rank = np.empty(n, np.int64)
-        at, key = np.arange(n), key[self.order]
+            key = key << symbol | np.where(inside, padded[j:n + j], 0)
+            inside &= padded[j:n + j] != 0
+        mask, at = (1 << width) - 1, np.arange(n)
+        suffix = at.astype(np.int32)
+        self.rank = np.empty(n, np.int32)
         while True:
+            packed = np.sort(key << width | np.arange(len(at)))
+            suffix, key = suffix[packed & mask], packed >> width
             new = np.ones(len(at), bool)
             new[1:] = key[1:] != key[:-1]
-            self.rank[self.order[at]] = np.maximum.accumulate(np.where(new, at, 0))
-            single = new & np.append(new[1:], True)
-            at = at[~single & (self.left[self.order[at]] >= h)]
+            rank = np.maximum.accumulate(np.where(new, at, 0)).astype(np.int32)
+            self.rank[suffix] = rank
+            open_ = ~(new & np.append(new[1:], True)) & (self.left[suffix] >= h)
+            at, suffix, rank = at[open_], suffix[open_], rank[open_]
             if not len(at):
                 break
-            suffix = self.order[at]
-            key = self.rank[suffix] * n + self.rank[suffix + np.minimum(h, self.left[suffix])]
-            by_key = np.argsort(key)
-            self.order[at], key = suffix[by_key], key[by_key]
+            key = rank.astype(np.int64) << width | self.rank[suffix + np.minimum(h, self.left[suffix])]
             h *= 2
-        self.order = np.argsort(self.rank * n + np.arange(n))
+        self.order = (np.sort(self.rank.astype(np.int64) << width | np.arange(n)) & mask).astype(np.int32)
 
-    def common_prefixes(self) -> np.ndarray:
+    def common_prefixes(self, least: int = 0) -> np.ndarray:
         """For each place in the order, the bytes its suffix shares with the one before it.
 
         A suffix shares at most one byte less than the suffix that starts a
         byte earlier, so each comparison starts there. All strings are walked
-        side by side, one byte a step.
+        side by side, one byte a step. Suffixes of fewer than ``least`` bytes
+        are left out and have 0.
         """
-        n, width = len(self.text), 16
+        n, width = len(self.text), 32
         text = np.concatenate([self.text, np.zeros(width, np.int16)])
-        place = np.empty(n, np.int64)
-        place[self.order] = np.arange(n)
-        shared = np.zeros(n + 1, np.int64)
-        lanes = np.argsort(-self.length, kind="stable")
-        known = np.zeros(len(lanes), np.int64)
-        window = np.arange(width)
-        alive = np.searchsorted(-self.length[lanes], -np.arange(int(self.length.max(initial=0))), "left")
+        place = np.empty(n, np.int32)
+        place[self.order] = np.arange(n, dtype=np.int32)
+        shared = np.zeros(n + 1, np.int32)
+        steps = self.length - least + 1
+        lanes = np.argsort(-steps, kind="stable")
+        start, known, window = self.start[lanes], np.zeros(len(lanes), np.int64), np.arange(width)
+        alive = np.searchsorted(-steps[lanes], -np.arange(max(int(steps.max(initial=0)), 0)), "left")
         for step, m in enumerate(alive):
-            one = self.start[lanes[:m]] + step
-            other = self.order[place[one] - 1]
-            found = np.where(place[one] > 0, np.maximum(known[:m] - 1, 0), 0)
-            todo = np.flatnonzero(place[one] > 0)
+            one = start[:m] + step
+            at = place[one]
+            other = self.order[at - 1]
+            found = np.where(at > 0, np.maximum(known[:m] - 1, 0), 0)
+            following = text[one + found]
+            todo = np.flatnonzero((at > 0) & (following != 0) & (following == text[other + found]))
             while len(todo):
                 a = text[(one[todo] + found[todo])[:, None] + window]
                 same = (a == text[(other[todo] + found[todo])[:, None] + window]) & (a != 0)
@@ -76,5 +85,5 @@ class SuffixArray:
                 found[todo] += run
                 todo = todo[run == width]
             known[:m] = found
-            shared[place[one]] = found
+            shared[at] = found
         return shared
