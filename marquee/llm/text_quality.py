@@ -90,7 +90,9 @@ def fit_quality_model(sample: LabelledTexts | None, steps: int = 600, rate: floa
     if sample is None:
         return None
     random = np.random.default_rng(seed)
-    forms, bounds = word_forms(sample.block)
+    parts = [word_forms(block) for block in sample.blocks]
+    forms = np.concatenate([p[0] for p in parts])
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
     vectors = index_words(forms, bounds, random)
     features = pool(forms, bounds, vectors)
     labels, aside = sample.labels, random.random(len(sample.labels)) < 0.2

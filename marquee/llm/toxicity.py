@@ -71,10 +71,16 @@ def fit_subword_model(sample: LabelledTexts | None, steps: int = 120, rate: floa
     if sample is None:
         return SubwordModel(np.zeros(BUCKETS), 0.0)
     n = len(sample.labels)
-    text, bucket = subwords(sample.block)
-    pair, count = np.unique(text * BUCKETS + bucket, return_counts=True)
-    text, bucket = (pair // BUCKETS).astype(np.int32), (pair % BUCKETS).astype(np.int32)
-    weight = SCALE * count / np.maximum(np.bincount(text, count, n), 1)[text]
+    texts, buckets, weights, first = [], [], [], 0
+    for block in sample.blocks:
+        own, found = subwords(block)
+        pair, count = np.unique(own * BUCKETS + found, return_counts=True)
+        texts.append((pair // BUCKETS + first).astype(np.int32))
+        buckets.append((pair % BUCKETS).astype(np.int32))
+        size = np.bincount(own, minlength=len(block))
+        weights.append((SCALE * count / size[pair // BUCKETS]).astype(np.float32))
+        first += len(block)
+    text, bucket, weight = (np.concatenate(x) for x in (texts, buckets, weights))
     common = np.bincount(bucket, minlength=BUCKETS) >= min_texts
     text, bucket, weight = (x[common[bucket]] for x in (text, bucket, weight))
     random = np.random.default_rng(seed)
@@ -104,7 +110,7 @@ def score_texts(block: TextBlock, model: SubwordModel) -> np.ndarray:
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame,
-                   per_label: int = 2000, id_col: str = "doc_id", text_col: str = "text",
+                   per_label: int = 1500, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic") -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that a text is toxic.
 

@@ -8,14 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.texts import TextBlock, _buffers, fold_of
+from marquee.llm.texts import TextBlock, blocks, fold_of
 
 
 @dataclass
 class LabelledTexts:
-    """Sampled texts, their labels, and the share of label 1 among all usable rows."""
+    """Sampled texts in blocks, their labels, and the share of label 1 among all usable rows."""
 
-    block: TextBlock
+    blocks: list[TextBlock]
     labels: np.ndarray
     share: float
 
@@ -42,7 +42,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_labe
     truth = found.column("label").to_numpy().astype(np.float64)
     if not 0 < truth.sum() < len(truth):
         return None
-    texts = TextBlock(*_buffers(found.column("text").combine_chunks()))
+    texts = [block for chunk in found.column("text").chunks for _, _, block in blocks(chunk)]
     return LabelledTexts(texts, truth, counts[1] / sum(counts.values()))
 
 
