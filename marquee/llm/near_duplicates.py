@@ -1,10 +1,11 @@
 """Link documents whose sets of word n-grams are nearly equal, by a prefix-tree join.
 
-Every document is the set of its n-gram hashes, in the order of the hashes.
+Every document is the set of its n-gram hashes.
 The work is dealt out so that two similar sets always meet: the hash range is
 cut into more segments than two such sets can differ in, so that they agree on
 a whole segment. Sets that agree on one, directly or through others, form a
-group. In each group the sets are stored in a prefix tree. A set walks the
+group. In each group the sets are ordered from the rarest to the most common item
+and stored in a prefix tree. A set walks the
 tree, sharing the overlap counted on common prefixes, and leaves a branch when
 the items left on either side can't reach the overlap it needs, or when the
 branch is linked with it already.
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.texts import TextBlock, blocks, gather_ranges, map_blocks, mix, ship_package
+from marquee.llm.texts import (TextBlock, blocks, gather_ranges, map_blocks, mix, ship_package,
+                               small_enough)
 from marquee.session import job_dir
 from marquee.sources.files import read_table
 
@@ -148,11 +150,19 @@ def _distinct_sets(k: int):
     return run
 
 
+def _rarest_first(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """Number the items of a group from the rarest to the most common, and order each set so."""
+    items, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.empty(len(items), np.int64)
+    number[np.lexsort([items, count])] = np.arange(len(items))
+    return [np.sort(part) for part in np.split(number[place], np.cumsum([len(s) for s in sets])[:-1])]
+
+
 class PrefixTree:
     """Ordered sets stored by common prefixes; finds links until all similar sets are connected."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
-        self.sets, self.percent = sets, percent
+        self.sets, self.percent = _rarest_first(sets), percent
         self.parent = list(range(len(sets)))
         order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
         self.root = self._node(order, 0)
@@ -160,7 +170,7 @@ class PrefixTree:
     def _node(self, order: list[int], depth: int) -> dict:
         """The tree of the sets in ``order``, which agree on their first ``depth`` items."""
         root: dict = {}
-        todo = [(order, depth, root)]
+        todo, wide = [(order, depth, root)], []
         while todo:
             members, start, node = todo.pop()
             one, other = self.sets[members[0]], self.sets[members[-1]]
@@ -181,8 +191,36 @@ class PrefixTree:
                 node["branches"].append(branch)
                 todo.append((rest[at:stop], end, branch))
                 at = stop
+            if len(node["branches"]) > 8:
+                wide.append(node)
+        for node in wide:
+            self._index(node)
         return root
 
+    def _index(self, node: dict) -> None:
+        """File a node's branches under the items of which a similar set must hold at least one.
+
+        A set misses at most ``100 - percent`` hundredths of a similar one's
+        items, so it holds one of the first few. Branches with fewer items
+        before they divide are always tried.
+        """
+        node["by_item"], node["short"] = {}, []
+        for branch in node["branches"]:
+            few = branch["most"] * (100 - self.percent) // 100 + 1
+            if len(branch["items"]) < few:
+                node["short"].append(branch)
+            else:
+                for item in branch["items"][:few].tolist():
+                    node["by_item"].setdefault(item, []).append(branch)
+
+    def _branches(self, node: dict, items: list[int]) -> list[dict]:
+        """The branches of a node that may hold a set similar to one of these items."""
+        if "by_item" not in node:
+            return node["branches"]
+        by_item = node["by_item"]
+        found = {id(b): b for item in items if item in by_item for b in by_item[item]}
+        return [*node["short"], *found.values()]
+
     def find(self, i: int) -> int:
         """The set that stands for everything linked with set ``i``."""
         while self.parent[i] != i:
@@ -193,7 +231,7 @@ class PrefixTree:
     def links(self) -> Iterator[tuple[int, int]]:
         """Pairs of similar sets that connect all sets reachable by such pairs."""
         for x, items in enumerate(self.sets):
-            trail = []
+            trail, numbers = [], items.tolist()
             todo = [(self.root, 0)]
             while todo:
                 node, shared = todo.pop()
@@ -215,7 +253,7 @@ class PrefixTree:
                             and self.find(x) != self.find(y)):
                         self.parent[self.find(y)] = self.find(x)
                         yield x, y
-                todo.extend((branch, shared) for branch in node["branches"])
+                todo.extend((branch, shared) for branch in self._branches(node, numbers))
             for node in reversed(trail):
                 if not node["joined"]:
                     root = self.find(node["first"])
@@ -246,7 +284,7 @@ def similar_sets(texts: DataFrame, k: int, percent: int) -> DataFrame:
     groups = candidate_groups(texts, k, percent)
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     found = texts.mapInArrow(_distinct_sets(k), "set_id bigint, text string")
-    members = (found.join(groups.withColumnRenamed("node", "set_id"), "set_id")
+    members = (found.join(small_enough(groups.withColumnRenamed("node", "set_id"), 16), "set_id")
                     .dropDuplicates(["set_id"]).join(sizes, "root")
                     .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
