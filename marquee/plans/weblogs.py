@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.logs import parsed_log_columns, request_url
+from marquee.functions.logs import log_field, parsed_log_columns, request_url
 from marquee.operators.aggregates import count_by
 from marquee.operators.windows import sliding_counts, top_per_window
 from marquee.sources.files import read_table
@@ -39,6 +39,18 @@ def url_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.col("n").desc(), F.col("url").asc_nulls_last()))
 
 
+def url_hit_counts_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per URL and status class (``2xx``, ``4xx``, ``other``), to tell errors from hits.
+
+    Both are NULL for a line that does not parse.
+    """
+    status = log_field(F.col("line"), "status")
+    classes = (F.when(status.rlike(r"^[1-5][0-9]{2}\z"), F.concat(F.substring(status, 1, 1), F.lit("xx")))
+                .when(status.isNotNull(), F.lit("other")))
+    log = with_request_url(read_table(spark, data_dir, "access_log").select("line"))
+    return count_by(log.select("url", classes.alias("status_class")), ["url", "status_class"])
+
+
 def sliding_url_counts_table(log: DataFrame, size: int = 300, slide: int = 1) -> DataFrame:
     """Requests per URL in every window ``[end - size, end)`` over a log table's arrival time."""
     urls = with_request_url(log.select("arrival_ts", "line"))
@@ -92,3 +104,10 @@ URL_OF_LINE_SQL = f"list_extract(regexp_extract_all({_group(5)}, '\\S+'), 2)"
 REQUEST_URLS_SQL = f"SELECT arrival_ts, {URL_OF_LINE_SQL} AS url FROM access_log"
 
 URL_HIT_COUNTS_SQL = f"SELECT {URL_OF_LINE_SQL} AS url, count(*) AS n FROM access_log GROUP BY url"
+
+URL_HIT_COUNTS_BY_STATUS_SQL = f"""
+SELECT {URL_OF_LINE_SQL} AS url,
+       CASE WHEN regexp_full_match({_group(6)}, '[1-5][0-9][0-9]') THEN {_group(6)}[1] || 'xx'
+            WHEN {_group(6)} IS NOT NULL THEN 'other' END AS status_class, count(*) AS n
+FROM access_log GROUP BY ALL
+"""

@@ -20,23 +20,27 @@ WINDOW_COUNT_SCHEMA = "window_start TIMESTAMP, word STRING, n BIGINT"
 
 
 def windowed_word_counts(lines: DataFrame, out: str, checkpoint: str, seconds: int = 5,
-                         delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None) -> StreamingQuery:
     """Count single-separator tokens per back-to-back window of arrival time.
 
-    The watermark is set on the raw lines, before tokenising, so a line with
-    no tokens still moves event time forward. A window is written once, when
-    the watermark passes its end; state for it is then dropped.
+    Each micro-batch writes its own counts under its batch id, and reading adds
+    them up. Lines may be read in any order: one that comes late corrects its
+    window, however old that is, and no state is kept between batches.
     """
-    tokens = (lines.withWatermark("arrival_ts", delay)
-                   .select("arrival_ts", F.explode(single_separator_tokens("line")).alias("word")))
-    counts = (tokens.groupBy(F.window("arrival_ts", f"{seconds} seconds"), "word")
-                    .agg(F.count(F.lit(1)).alias("n"))
-                    .select(F.col("window.start").alias("window_start"), "word", "n"))
-    return to_files(counts, out, checkpoint, trigger)
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        tokens = batch.select("arrival_ts", F.explode(single_separator_tokens("line")).alias("word"))
+        counts = (tokens.groupBy(F.window("arrival_ts", f"{seconds} seconds"), "word")
+                        .agg(F.count(F.lit(1)).alias("n"))
+                        .select(F.col("window.start").alias("window_start"), "word", "n"))
+        write_batch_partition(counts, out, batch_id)
+
+    return start(lines.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(out)
+    """Counts per window and word over all lines read so far."""
+    parts = spark.read.schema(f"{WINDOW_COUNT_SCHEMA}, batch_id BIGINT").parquet(out)
+    return parts.groupBy("window_start", "word").agg(F.sum("n").alias("n"))
 
 
 def running_word_counts(lines: DataFrame, out: str, checkpoint: str,

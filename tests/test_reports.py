@@ -23,6 +23,8 @@ ORACLES = [
     (ratings.movie_release_dates, ratings.MOVIE_RELEASE_DATES_SQL),
     (ratings.ascii_movie_titles, ratings.ASCII_MOVIE_TITLES_SQL),
     (people.ratings_by_occupation, people.RATINGS_BY_OCCUPATION_SQL),
+    (people.occupation_rating_breakdown, people.OCCUPATION_RATING_BREAKDOWN_SQL),
+    (weblogs.url_hit_counts_by_status, weblogs.URL_HIT_COUNTS_BY_STATUS_SQL),
     (people.occupation_average_rating, people.OCCUPATION_AVERAGE_RATING_SQL),
     (people.users_by_occupation, people.USERS_BY_OCCUPATION_SQL),
     (people.young_users, people.YOUNG_USERS_SQL),
