@@ -64,8 +64,8 @@ def fit_subword_model(sample: LabelledTexts | None, steps: int = 120, rate: floa
                       min_texts: int = 3, seed: int = 7) -> SubwordModel:
     """Fit embeddings and softmax together by gradient steps over the whole sample.
 
-    Both labels weigh the same in fitting; the bias is then set for the true
-    share of label 1. N-grams of fewer than ``min_texts`` texts count for
+    Both labels weigh the same in fitting; the bias is then set half way to the
+    true share of label 1, so that rare toxic texts still reach one half. N-grams of fewer than ``min_texts`` texts count for
     nothing. Without a sample every text scores one half.
     """
     if sample is None:
@@ -98,7 +98,7 @@ def fit_subword_model(sample: LabelledTexts | None, steps: int = 120, rate: floa
         embeddings -= rate * speed
         softmax -= rate * np.stack([-turn, turn], axis=1)
         bias -= error.sum()
-    prior = np.log(sample.share / (1 - sample.share))
+    prior = 0.5 * np.log(sample.share / (1 - sample.share))
     return SubwordModel(SCALE * (embeddings @ (softmax[:, 1] - softmax[:, 0])), bias + prior)
 
 
