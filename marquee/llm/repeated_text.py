@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.suffixes import SuffixArray
-from marquee.llm.texts import (TextBlock, blocks, byte_codes, map_blocks, member, range_hashes,
-                               ship_package, text_key, true_runs)
+from marquee.llm.texts import (TextBlock, blocks, byte_codes, join_frequent, map_blocks, member,
+                               range_hashes, ship_package, text_key, true_runs)
 from marquee.session import job_dir
 from marquee.sources.files import read_table
 
@@ -33,6 +33,8 @@ RUN = 16
 SHARD_STRETCHES = 1024
 SHARD_BYTES = 1 << 19
 STEP = 1 << 22
+#: Keys that hold more than one row in this many are joined apart; there can be no more than this many.
+FREQUENT = 1000
 
 
 def anchors(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,18 +189,23 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     texts.mapInArrow(_stretches(length), "anchor bigint, content bigint, a bigint, b bigint, "
                                          "low int, n int").write.parquet(f"{path}/stretches")
     every = spark.read.parquet(f"{path}/stretches")
-    often = every.groupBy("anchor").count().where("count > 1").select("anchor")
-    every.join(often, "anchor").write.parquet(f"{path}/shared")
+    every.groupBy("anchor").count().where("count > 1").write.parquet(f"{path}/often")
+    often = spark.read.parquet(f"{path}/often")
+    join_frequent(every, often.select("anchor"), ["anchor"],
+                  often.where(F.col("count") * FREQUENT > every.count())).write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
-    different = shared.groupBy("anchor", "content").agg(
+    shared.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.first("a").alias("a"), F.first("b").alias("b"),
-        F.first("low").alias("low"), F.first("n").alias("n"))
+        F.first("low").alias("low"), F.first("n").alias("n")).write.parquet(f"{path}/different")
+    different = spark.read.parquet(f"{path}/different")
     shards = (different.groupBy("anchor").agg(F.count("*").alias("different"))
                        .where("different > 1")
-                       .select("anchor", F.ceil(F.col("different") / SHARD_STRETCHES).cast("int").alias("shards")))
-    wanted = (different.join(shards, "anchor").groupBy("a", "b").agg(
-        F.collect_list(F.struct("anchor", "content", "low", "n", "shards")).alias("wanted")))
+                       .withColumn("shards", F.ceil(F.col("different") / SHARD_STRETCHES).cast("int")))
+    wanted = join_frequent(different, shards.drop("different"), ["anchor"],
+                           shards.where(F.col("different") * FREQUENT > different.count()))
+    wanted = wanted.groupBy("a", "b").agg(
+        F.collect_list(F.struct("anchor", "content", "low", "n", "shards")).alias("wanted"))
     wanted.write.parquet(f"{path}/wanted")
     wanted = spark.read.parquet(f"{path}/wanted")
     cut = (texts.join(wanted, ["a", "b"]).select("text", "wanted")
@@ -212,9 +219,10 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
                    .applyInArrow(_merge, "anchor bigint, content bigint, first int, last int"))
     copied = different.where("copies > 1").select("anchor", "content", F.lit(0).alias("first"),
                                                   F.col("n").alias("last"))
-    ranges = (found.where("first is not null").select("anchor", "content", "first", "last")
-                   .unionByName(merged).unionByName(copied))
-    starts = shared.join(ranges, ["anchor", "content"]).select(
+    (found.where("first is not null").select("anchor", "content", "first", "last")
+          .unionByName(merged).unionByName(copied)).write.parquet(f"{path}/ranges")
+    starts = join_frequent(shared, spark.read.parquet(f"{path}/ranges"), ["anchor", "content"],
+                           different.where(F.col("copies") * FREQUENT > shared.count())).select(
         "a", "b", (F.col("low") + F.col("first")).alias("first"), (F.col("low") + F.col("last")).alias("last"))
     twice = texts.groupBy("a", "b").count().where("count > 1").select(
         "a", "b", F.lit(0).alias("first"), F.lit(2**31 - 1).alias("last"))

@@ -249,3 +249,13 @@ def fold_of(doc_id: str | Column, folds: int = 5) -> Column:
 def small_enough(rows: DataFrame, row_bytes: int, limit: int = 16 << 20) -> DataFrame:
     """Mark saved rows for broadcast if they take at most ``limit`` bytes; else leave the join as it is."""
     return F.broadcast(rows) if rows.count() * row_bytes <= limit else rows
+
+
+def join_frequent(rows: DataFrame, other: DataFrame, on: list[str], frequent: DataFrame) -> DataFrame:
+    """Inner join in which the rows of ``frequent`` keys stay where they are, so that none fills a task.
+
+    These keys must be few, with few rows in ``other``, since those are broadcast.
+    """
+    few = F.broadcast(frequent.select(*on))
+    return (rows.join(F.broadcast(other.join(few, on, "left_semi")), on)
+                .unionByName(rows.join(few, on, "left_anti").join(other, on)))
