@@ -93,24 +93,19 @@ def ratings_by_month_table(spark: SparkSession, data_dir: str,
 
 RATINGS_TEXT_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating INT, rating_time BIGINT"
 NAMES_TEXT_SCHEMA = "movie_id BIGINT, title STRING"
-# Text written by the warehouse: NULL as \N and no quoting.
-TEXT_TABLE_OPTIONS = {"nullValue": "\\N", "quote": "", "ignoreLeadingWhiteSpace": "false",
-                      "ignoreTrailingWhiteSpace": "false"}
 
 
 def most_rated_titles(spark: SparkSession, ratings_path: str, names_path: str) -> DataFrame:
     """Load the ratings and names text files into managed tables, then count ratings per titled movie.
 
-    Ratings are tab-separated and names ``\\x01``-separated, both with NULL
-    written as ``\\N``. Both tables are replaced on every run.
+    Both hold one record a line, as :func:`marquee.sources.files.write_records`
+    writes them: ratings tab-separated and names ``\\x01``-separated. Both tables are replaced on every run.
     """
     from marquee.plans.ratings import most_rated
 
     db = ensure_database(spark)
-    ratings = load_table(spark, ratings_path, f"{db}.ratings_text", RATINGS_TEXT_SCHEMA,
-                         "\t", TEXT_TABLE_OPTIONS)
-    names = load_table(spark, names_path, f"{db}.names_text", NAMES_TEXT_SCHEMA,
-                       "\x01", TEXT_TABLE_OPTIONS)
+    ratings = load_table(spark, ratings_path, f"{db}.ratings_text", RATINGS_TEXT_SCHEMA, "\t")
+    names = load_table(spark, names_path, f"{db}.names_text", NAMES_TEXT_SCHEMA, "\x01")
     return most_rated(ratings, names)
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.functions.numbers import strict_integer
 
@@ -21,11 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line, in column ``value``."""
-    return spark.read.text(path)
-
-
 @dataclass(frozen=True)
 class Field:
     """One positional field of a delimited line.
@@ -81,44 +77,44 @@ def parse_delimited(lines: DataFrame, sep: str, fields: Sequence[Field], exact:
     return staged.select(*keep, *typed, "line", F.coalesce(*problems).alias("reason"))
 
 
-def write_staging_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with comma-separated text that reads back without loss.
+def _escaped(value: Column, sep: str) -> Column:
+    text = F.replace(value.cast("string"), F.lit("\\"), F.lit("\\\\"))
+    for raw, code in (("\n", "n"), ("\r", "r"), (sep, "s")):
+        text = F.replace(text, F.lit(raw), F.lit("\\" + code))
+    return F.coalesce(text, F.lit("\\N"))
 
-    Fields holding separators, quotes or line breaks are quoted (RFC 4180
-    doubling), blanks are kept, the empty string is written as ``""`` and
-    NULL as ``\\N``, so the two stay apart (a text equal to ``\\N`` itself
-    would read back as NULL).
-    """
-    (df.write.mode("overwrite")
-       .option("quote", '"').option("escape", '"').option("nullValue", "\\N")
-       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-       .option("encoding", "UTF-8")
-       .csv(path))
 
+def _unescaped(field: Column, sep: str) -> Column:
+    def plain(part: Column) -> Column:
+        for raw, code in (("\n", "n"), ("\r", "r"), (sep, "s")):
+            part = F.replace(part, F.lit("\\" + code), F.lit(raw))
+        return part
 
-STAGING_CSV_OPTIONS = {
-    "sep": ",", "quote": '"', "escape": '"', "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N", "encoding": "UTF-8", "mode": "FAILFAST",
-}
+    parts = F.transform(F.split(field, r"\\\\", -1), plain)
+    return F.when(field != "\\N", F.array_join(parts, "\\"))
 
 
-def read_staging_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read text written by :func:`write_staging_csv` with a declared schema."""
-    return spark.read.schema(schema).options(**STAGING_CSV_OPTIONS).csv(path)
+def write_records(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Replace ``path`` with text files that hold one row a line and read back without loss.
 
+    A backslash is written as ``\\\\``, a line feed as ``\\n``, a carriage
+    return as ``\\r``, a separator inside a value as ``\\s`` and NULL as
+    ``\\N``. Empty text stays empty, and large files can be read in parallel.
+    """
+    line = F.concat_ws(sep, *(_escaped(F.col(c), sep) for c in df.columns))
+    df.select(line.alias("value")).write.mode("overwrite").text(path)
 
-# Warehouse text: \x01 between fields, \N for NULL, no quoting.
-WAREHOUSE_TEXT_OPTIONS = {"sep": "\x01", "nullValue": "\\N", "quote": "",
-                          "escapeQuotes": "false", "ignoreLeadingWhiteSpace": "false",
-                          "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
+def parse_records(lines: DataFrame, schema: str, sep: str = ",") -> DataFrame:
+    """Typed rows of the lines (column ``value``) that :func:`write_records` wrote.
 
-def write_warehouse_text(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``\\x01``-separated text, NULL written as ``\\N``."""
-    df.write.mode("overwrite").options(**WAREHOUSE_TEXT_OPTIONS).csv(path)
+    A line with too few fields or a value of the wrong type fails the read.
+    """
+    fields = F.split("value", "\\x{%04X}" % ord(sep), -1)
+    return lines.select(*(_unescaped(fields[i], sep).cast(f.dataType).alias(f.name)
+                          for i, f in enumerate(StructType.fromDDL(schema))))
 
 
-def read_warehouse_text(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read ``\\x01``-separated text by position into ``schema``."""
-    return spark.read.schema(schema).options(**WAREHOUSE_TEXT_OPTIONS).csv(path)
+def read_records(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
+    """Read text written by :func:`write_records` by position into ``schema``."""
+    return parse_records(spark.read.text(path), schema, sep)

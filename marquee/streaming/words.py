@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee.functions.text import single_separator_tokens, words
 from marquee.plans.text import SENTENCE_TOKENS_SQL, SENTENCE_WORDS_SQL
-from marquee.session import ship_by_value
-from marquee.streaming.spool import start, to_files, write_batch_partition
-
-ship_by_value(__name__)
+from marquee.streaming.spool import start, write_batch_partition
 
 WINDOW_COUNT_SCHEMA = "window_start TIMESTAMP, word STRING, n BIGINT"
+#: Occurrences that a trace spells out from one row at a time.
+TRACE_PIECE = 65536
 
 
 def windowed_word_counts(lines: DataFrame, out: str, checkpoint: str, seconds: int = 5,
@@ -66,36 +62,25 @@ def read_running_counts(spark: SparkSession, out: str) -> DataFrame:
     return emitted.groupBy("word").agg(F.max("n").alias("n"))
 
 
-def _trace(key, batches, state):
-    """Running count for each new occurrence of one word (state: the count so far)."""
-    seen = state.get[0] if state.exists else 0
-    added = sum(len(b) for b in batches)
-    state.update((seen + added,))
-    yield pd.DataFrame({"word": [key[0]] * added,
-                        "n": np.arange(seen + 1, seen + added + 1, dtype=np.int64)})
-
-
-def word_count_trace(lines: DataFrame, out: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
+def read_trace(spark: SparkSession, out: str) -> DataFrame:
     """For every word occurrence, the word and its count so far (1, 2, ... per word).
 
-    The count per word lives in checkpointed state; each batch's occurrences
-    of a word arrive in one call, which numbers them on from the stored
-    count. Only the count is kept, never the occurrences.
+    ``out`` is what :func:`running_word_counts` writes. A total that grew from
+    ``m`` to ``n`` in a micro-batch stands for the occurrences ``m + 1`` to
+    ``n``. They are only spelled out here, in pieces of bounded size, so a
+    frequent word costs one row a micro-batch until then.
     """
-    occurrences = lines.select(F.explode(words("line")).alias("word"))
-    traced = occurrences.groupBy("word").applyInPandasWithState(
-        _trace, "word STRING, n BIGINT", "n BIGINT", "append", GroupStateTimeout.NoTimeout)
-    return to_files(traced, out, checkpoint, trigger)
-
-
-def read_trace(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema("word STRING, n BIGINT").parquet(out)
+    emitted = spark.read.schema("word STRING, n BIGINT, batch_id BIGINT").parquet(out)
+    before = F.lag("n", 1, 0).over(Window.partitionBy("word").orderBy("n"))
+    pieces = (emitted.select("word", "n", before.alias("before")).where("n > before")
+                     .select("word", "n", F.explode(F.sequence("before", F.col("n") - 1, F.lit(TRACE_PIECE)))
+                                           .alias("low")))
+    return pieces.select("word", F.explode(F.sequence(
+        F.col("low") + 1, F.least(F.col("low") + TRACE_PIECE, "n"))).alias("n"))
 
 
 # Reference SQL over the sentences table registered under its own name.
 
-
 WINDOWED_WORD_COUNTS_SQL = f"""
 WITH t AS ({SENTENCE_TOKENS_SQL})
 SELECT to_timestamp(CAST(floor(epoch(arrival_ts) / 5) * 5 AS BIGINT)) AS window_start,

@@ -11,9 +11,8 @@ from marquee.plans import movies_db, people
 from marquee.plans.loads import load_lines
 from marquee.session import ensure_database, job_dir
 from marquee.sources.catalog import external_table, sql_over_views
-from marquee.sources.files import (RATING_FIELDS, USER_FIELDS, STAGING_CSV_OPTIONS,
-                                   read_staging_csv, read_warehouse_text, write_staging_csv,
-                                   write_warehouse_text)
+from marquee.sources.files import (RATING_FIELDS, USER_FIELDS, parse_records, read_records,
+                                   write_records)
 from marquee.sources.stores import append_documents, scan_source, write_keyed
 from tests.conftest import rows_of
 
@@ -21,26 +20,19 @@ PROPS = {"driver": people.DERBY_DRIVER}
 # Titles made up for the test: separators, quotes, line breaks, blanks and accents.
 ODD_TITLES = [(1, "Kid, The", dt.date(1921, 2, 6)), (2, '"Quoted" start', None),
               (3, "two\nlines\r\nhere", dt.date(1930, 1, 1)), (4, "", None), (5, None, None),
-              (6, "  padded  ", dt.date(1999, 12, 31)), (7, "Café 東京", dt.date(1950, 5, 5))]
+              (6, "  padded  ", dt.date(1999, 12, 31)), (7, "Café 東京", dt.date(1950, 5, 5)),
+              (8, "\\N", None), (9, "\\\\n\\s\\", None), (10, "a\rb\x01c\\,", None), (11, "\r", None)]
 
 
-def test_staging_csv_round_trip_keeps_every_value(spark):
+@pytest.mark.parametrize("sep", [",", "\x01", "\t", "|"])
+def test_records_read_back_unchanged_from_one_line_each(spark, sep):
     df = spark.createDataFrame(ODD_TITLES, movies_db.MOVIES_DB_SCHEMA)
-    path = f"{job_dir(spark, 'test_csv')}/out"
-    write_staging_csv(df, path)
-    assert rows_of(read_staging_csv(spark, path, movies_db.MOVIES_DB_SCHEMA)) == rows_of(df)
-    write_staging_csv(df.limit(2), path)  # a rerun replaces the folder
-    assert read_staging_csv(spark, path, movies_db.MOVIES_DB_SCHEMA).count() == 2
-
-
-def test_warehouse_text_round_trip(spark):
-    rows = [r for r in ODD_TITLES if r[1] is None or "\n" not in r[1] and r[1] != ""]
-    df = spark.createDataFrame(rows, movies_db.MOVIES_DB_SCHEMA)
-    path = f"{job_dir(spark, 'test_text')}/out"
-    write_warehouse_text(df, path)
-    assert rows_of(read_warehouse_text(spark, path, movies_db.MOVIES_DB_SCHEMA)) == rows_of(df)
-    raw = spark.read.text(path).collect()
-    assert any("\\N" in r.value for r in raw) and all("\x01" in r.value for r in raw)
+    path = f"{job_dir(spark, 'test_records')}/out"
+    write_records(df, path, sep)
+    assert rows_of(read_records(spark, path, movies_db.MOVIES_DB_SCHEMA, sep)) == rows_of(df)
+    assert spark.read.text(path).count() == len(ODD_TITLES)
+    write_records(df.limit(2), path, sep)  # a rerun replaces the folder
+    assert read_records(spark, path, movies_db.MOVIES_DB_SCHEMA, sep).count() == 2
 
 
 def _database(spark, rows):
@@ -76,11 +68,11 @@ def test_export_rejects_long_titles(spark):
     spark.createDataFrame([], movies_db.EXPORT_TEXT_SCHEMA).write.option(
         "createTableColumnTypes", "title VARCHAR(255)").jdbc(url, "T", "overwrite", properties=PROPS)
     rows = [(1, "a, \"b\"", dt.date(1930, 1, 1)), (2, "x" * 256, None), (3, None, None),
-            (4, "y" * 255, None)]
+            (4, "y" * 255, None), (5, "", None), (6, "two\nlines", None)]
     src = spark.createDataFrame(rows, movies_db.MOVIES_DB_SCHEMA)
     target, rejects = movies_db.export_movies_to_db(spark, src, f"{folder}/text", url, "T", PROPS)
     assert rows_of(target) == [(1, 'a, "b"', dt.date(1930, 1, 1)), (3, None, None),
-                               (4, "y" * 255, None)]
+                               (4, "y" * 255, None), (5, "", None), (6, "two\nlines", None)]
     assert rows_of(rejects) == [(2, "title_too_long")]
 
 
@@ -101,15 +93,14 @@ def test_old_movies_pipeline_reruns_and_reports_failed_step(spark):
 def test_external_table_keeps_files_when_dropped(spark):
     df = spark.createDataFrame(ODD_TITLES, movies_db.MOVIES_DB_SCHEMA)
     path = f"{job_dir(spark, 'test_ext')}/files"
-    write_staging_csv(df, path)
+    write_records(df, path)
     db = ensure_database(spark)
-    t = external_table(spark, f"{db}.ext_movies", movies_db.MOVIES_DB_SCHEMA, path,
-                       STAGING_CSV_OPTIONS)
-    assert t.count() == len(ODD_TITLES)
+    t = external_table(spark, f"{db}.ext_movies", "value STRING", path, fmt="text")
+    assert rows_of(parse_records(t, movies_db.MOVIES_DB_SCHEMA)) == rows_of(df)
     spark.sql(f"DROP TABLE {db}.ext_movies")
-    assert read_staging_csv(spark, path, movies_db.MOVIES_DB_SCHEMA).count() == len(ODD_TITLES)
+    assert read_records(spark, path, movies_db.MOVIES_DB_SCHEMA).count() == len(ODD_TITLES)
     out = sql_over_views(spark, "SELECT count(*) AS n FROM m WHERE release_date IS NULL", m=df)
-    assert out.first().n == 3
+    assert out.first().n == 7
 
 
 def test_keyed_store_write_is_idempotent_and_pushes_filters(spark, sf_dir):
