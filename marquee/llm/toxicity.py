@@ -1,9 +1,11 @@
 """Score toxicity by subword embeddings averaged into a linear softmax.
 
 Every word, with a space on either side, gives its byte n-grams. Each n-gram
-has an embedding; a text is the average of its n-grams' embeddings, and a
-linear softmax turns that into a probability. Embeddings and softmax are fitted
-together. A misspelt or inflected insult shares most n-grams with known ones.
+has an embedding; a passage of a few words is the average of its n-grams'
+embeddings, and a linear softmax turns that into log-odds. A text follows its
+most toxic passages, so that one insult is not lost in a long text. Embeddings
+and softmax are fitted together. A misspelt or inflected insult shares most
+n-grams with known ones.
 """
 
 from __future__ import annotations
@@ -16,97 +18,124 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.texts import SPACES, TextBlock, byte_codes, fold_of, map_blocks, mix
-from marquee.llm.training import LabelledTexts, labelled_sample, sigmoid
+from marquee.llm.training import Adam, LabelledTexts, labelled_sample, sigmoid
 from marquee.sources.files import read_table
 
 SIZES = (4, 5)
 BUCKETS = 1 << 18
 DIMENSIONS = 8
-#: Averages over a text are small; this brings them to a size that gradient steps suit.
-SCALE = 100
+#: Words of a passage.
+PASSAGE = 4
+#: How much a text follows its most toxic passages: 0 gives their mean, more comes near their maximum.
+SHARPNESS = 8
 
 
 @dataclass
 class SubwordModel:
-    """``slopes[b]``: what n-gram bucket ``b`` adds to the log-odds when averaged."""
+    """``slopes[b]``: what n-gram bucket ``b`` adds to a passage's log-odds when averaged."""
 
     slopes: np.ndarray
     bias: float
 
 
-def subwords(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The text and bucket of every n-gram of every word of a block."""
+def subwords(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passage and bucket of every n-gram of a block, and the bounds of each text's passages."""
     size = np.diff(block.offsets)
     padded = np.full(len(block.data) + len(size) + 1, 0x20, np.uint8)
-    text = np.repeat(np.arange(len(size)), size + 1)
     padded[np.arange(len(block.data)) + np.repeat(np.arange(len(size)), size) + 1] = block.data
     space = SPACES[padded]
+    begins = np.append(False, space[:-1] & ~space[1:])
+    words = np.concatenate([[0], np.cumsum(begins)])[block.offsets + np.arange(len(size) + 1)]
+    bounds = np.concatenate([[0], np.cumsum(-(-np.diff(words) // PASSAGE))])
+    owner = np.repeat(np.arange(len(size)), np.diff(words))
+    passage = bounds[owner] + (np.arange(len(owner)) - words[owner]) // PASSAGE
+    word = np.cumsum(begins) - 1
     codes = byte_codes(lower=True)
     codes[SPACES] = codes[0x20]
     codes, spaces = codes[padded], np.concatenate([[0], np.cumsum(space)])
-    texts, buckets = [], []
+    passages, buckets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for n in SIZES:
-        last = len(padded) - n + 1
-        if last <= 0:
-            continue
+        last = max(len(padded) - n + 1, 0)
         first = np.flatnonzero(spaces[n - 1:n - 1 + last] == spaces[1:last + 1])
         total = np.zeros(len(first), np.uint64)
         for j in range(n):
             total = total * np.uint64(0x9E3779B97F4A7C15) + codes[first + j]
-        texts.append(text[first])
+        passages.append(passage[word[first + 1]])
         buckets.append((mix(total) % np.uint64(BUCKETS)).astype(np.int64))
-    if not texts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(texts), np.concatenate(buckets)
+    return np.concatenate(passages), np.concatenate(buckets), bounds
 
 
-def fit_subword_model(sample: LabelledTexts | None, steps: int = 120, rate: float = 0.02,
-                      min_texts: int = 3, seed: int = 7) -> SubwordModel:
+def pool(odds: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds of each text from those of its passages, and the share each passage has in them."""
+    count, pooled = np.diff(bounds), np.zeros(len(bounds) - 1)
+    filled = np.flatnonzero(count)
+    if not len(filled):
+        return pooled, np.zeros(0)
+    first, count = bounds[filled], count[filled]
+    top = np.maximum.reduceat(odds, first)
+    share = np.exp(SHARPNESS * (odds - np.repeat(top, count)))
+    total = np.add.reduceat(share, first)
+    pooled[filled] = top + np.log(total / count) / SHARPNESS
+    return pooled, share / np.repeat(total, count)
+
+
+def fit_subword_model(sample: LabelledTexts | None, steps: int = 60, rate: float = 0.02,
+                      decay: float = 0.006, min_texts: int = 8, seed: int = 7) -> SubwordModel:
     """Fit embeddings and softmax together by gradient steps over the whole sample.
 
     Both labels weigh the same in fitting; the bias is then set half way to the
-    true share of label 1, so that rare toxic texts still reach one half. N-grams of fewer than ``min_texts`` texts count for
-    nothing. Without a sample every text scores one half.
+    true share of label 1, so that rare toxic texts still reach one half.
+    N-grams of fewer than ``min_texts`` texts count for nothing. Without a
+    sample every text scores one half.
     """
     if sample is None:
         return SubwordModel(np.zeros(BUCKETS), 0.0)
-    n = len(sample.labels)
-    texts, buckets, weights, first = [], [], [], 0
+    passages, buckets, weights, counts = [], [], [], [np.zeros(1, np.int64)]
+    texts, first = np.zeros(BUCKETS, np.int64), 0
     for block in sample.blocks:
-        own, found = subwords(block)
+        own, found, bounds = subwords(block)
         pair, count = np.unique(own * BUCKETS + found, return_counts=True)
-        texts.append((pair // BUCKETS + first).astype(np.int32))
-        buckets.append((pair % BUCKETS).astype(np.int32))
-        size = np.bincount(own, minlength=len(block))
-        weights.append((SCALE * count / size[pair // BUCKETS]).astype(np.float32))
-        first += len(block)
-    text, bucket, weight = (np.concatenate(x) for x in (texts, buckets, weights))
-    common = np.bincount(bucket, minlength=BUCKETS) >= min_texts
-    text, bucket, weight = (x[common[bucket]] for x in (text, bucket, weight))
+        own, found = pair // BUCKETS, pair % BUCKETS
+        owner = np.repeat(np.arange(len(block)), np.diff(bounds))
+        texts += np.bincount(np.unique(owner[own] * BUCKETS + found) % BUCKETS, minlength=BUCKETS)
+        size = np.bincount(own, count, bounds[-1])
+        passages.append((own + first).astype(np.int32))
+        buckets.append(found.astype(np.int32))
+        weights.append((PASSAGE * count / size[own]).astype(np.float32))
+        counts.append(np.diff(bounds))
+        first += bounds[-1]
+    passage, bucket, weight = (np.concatenate(x) for x in (passages, buckets, weights))
+    bounds, common = np.cumsum(np.concatenate(counts)), np.flatnonzero(texts >= min_texts)
+    number = np.full(BUCKETS, -1, np.int32)
+    number[common] = np.arange(len(common))
+    known = number[bucket] >= 0
+    passage, bucket, weight = passage[known], number[bucket[known]], weight[known]
+
     random = np.random.default_rng(seed)
-    embeddings = random.normal(0, 0.001, (BUCKETS, DIMENSIONS)) * common[:, None]
-    softmax, bias = random.normal(0, 1, (DIMENSIONS, 2)), 0.0
-    speed, ones = np.zeros_like(embeddings), sample.labels.mean()
-    balance = np.where(sample.labels == 1, 0.5 / ones, 0.5 / (1 - ones)) / n
+    embeddings = random.normal(0, 0.001, (len(common), DIMENSIONS))
+    softmax, bias = random.normal(0, 1, (DIMENSIONS, 2)), np.zeros(1)
+    adam, ones = Adam([embeddings, softmax, bias], rate), sample.labels.mean()
+    balance = np.where(sample.labels == 1, 0.5 / ones, 0.5 / (1 - ones)) / len(sample.labels)
     for _ in range(steps):
         direction = softmax[:, 1] - softmax[:, 0]
-        odds = np.bincount(text, weight * (embeddings @ direction)[bucket], n) + bias
-        error = (sigmoid(odds) - sample.labels) * balance
-        pull = np.bincount(bucket, weight * error[text], BUCKETS)
+        odds, share = pool(np.bincount(passage, weight * (embeddings @ direction)[bucket], first), bounds)
+        error = (sigmoid(odds + bias[0]) - sample.labels) * balance
+        blame = np.repeat(error, np.diff(bounds)) * share
+        pull = np.bincount(bucket, weight * blame[passage], len(common))
         turn = embeddings.T @ pull
-        speed = 0.9 * speed + np.outer(pull, direction)
-        embeddings -= rate * speed
-        softmax -= rate * np.stack([-turn, turn], axis=1)
-        bias -= error.sum()
-    prior = 0.5 * np.log(sample.share / (1 - sample.share))
-    return SubwordModel(SCALE * (embeddings @ (softmax[:, 1] - softmax[:, 0])), bias + prior)
+        adam.step([np.outer(pull, direction) + decay * embeddings, np.stack([-turn, turn], axis=1),
+                   np.array([error.sum()])])
+    slopes = np.zeros(BUCKETS)
+    slopes[common] = PASSAGE * (embeddings @ (softmax[:, 1] - softmax[:, 0]))
+    return SubwordModel(slopes, float(bias[0] + 0.5 * np.log(sample.share / (1 - sample.share))))
 
 
 def score_texts(block: TextBlock, model: SubwordModel) -> np.ndarray:
     """The probability of label 1 for each text."""
-    text, bucket = subwords(block)
-    total = np.bincount(text, model.slopes[bucket], len(block))
-    return sigmoid(total / np.maximum(np.bincount(text, minlength=len(block)), 1) + model.bias)
+    passage, bucket, bounds = subwords(block)
+    total = np.bincount(passage, model.slopes[bucket], bounds[-1])
+    odds, _ = pool(total / np.maximum(np.bincount(passage, minlength=bounds[-1]), 1), bounds)
+    return sigmoid(odds + model.bias)
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame,
