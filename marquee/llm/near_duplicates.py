@@ -164,7 +164,7 @@ class PrefixTree:
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets, self.percent = _rarest_first(sets), percent
         self.parent = list(range(len(sets)))
-        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
+        order = sorted(range(len(sets)), key=lambda i: self.sets[i].astype(">u8").tobytes())
         self.root = self._node(order, 0)
 
     def _node(self, order: list[int], depth: int) -> dict:

@@ -15,7 +15,7 @@ from marquee.llm import repeated_text
 from marquee.llm.components import connected_components
 from marquee.llm.language_model import score_texts
 from marquee.llm.markov import PIECE, Model, expected_counts, log10_likelihood
-from marquee.llm.near_duplicates import near_duplicate_groups
+from marquee.llm.near_duplicates import PrefixTree, near_duplicate_groups
 from marquee.llm.suffixes import SuffixArray
 from marquee.llm.text_quality import score_quality
 from marquee.llm.texts import fold_of
@@ -88,6 +88,27 @@ def test_near_duplicates(spark, odd_texts, monkeypatch, k, percent, part):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [60, 80])
+def test_prefix_tree_of_near_copies_and_unrelated_sets_with_a_common_passage(percent):
+    rng = np.random.default_rng(3)
+    for _ in range(40):
+        common, sets = rng.integers(0, 1 << 62, rng.integers(1, 12)), []
+        for _ in range(8):
+            own = rng.integers(0, 1 << 62, rng.integers(15, 30))
+            for _ in range(rng.integers(1, 5)):
+                copy = own.copy()
+                copy[rng.integers(0, len(own), rng.integers(0, 4))] = rng.integers(0, 1 << 62)
+                sets.append(np.unique(np.concatenate([common, copy])).astype(np.uint64))
+        alike = {(a, b) for a, b in itertools.permutations(range(len(sets)), 2)
+                 if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))}
+        links = set(PrefixTree(sets, percent).links())
+        assert links <= alike
+        label = list(range(len(sets)))
+        for a, b in links:
+            label = [label[a] if x == label[b] else x for x in label]
+        assert all(label[a] == label[b] for a, b in alike)
+
+
 def test_near_duplicates_without_or_with_repeated_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (None, "")],
                                  "doc_id long, text string")
