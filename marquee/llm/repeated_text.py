@@ -230,8 +230,8 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
                   .agg(F.collect_set(F.struct("first", "last")).alias("starts")))
 
 
-def _remove(length: int):
-    """Cut the repeated strings out of each text."""
+def _remove(length: int, words: int):
+    """Cut the repeated strings out of each text, where they make up at least so many words."""
     def compute(block: TextBlock, rows: pa.RecordBatch) -> list[pa.Array]:
         spans, kept = [], []
         data = block.data.tobytes()
@@ -246,6 +246,8 @@ def _remove(length: int):
                     found[-1]["end"] = max(end, found[-1]["end"])
                 else:
                     found.append({"start": r["first"], "end": end})
+            if words:
+                found = [s for s in found if len(text[s["start"]:s["end"]].split()) >= words]
             edges = [0, *(x for s in found for x in (s["start"], s["end"])), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             spans.append(found)
@@ -254,12 +256,14 @@ def _remove(length: int):
     return compute
 
 
-def remove_repeated_text(docs: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, text_col: str = "text", length: int = LENGTH,
+                         words: int = 0) -> DataFrame:
     """Add ``removed_spans`` and ``kept_bytes``: each text without its repeated strings.
 
     A byte goes if it is in a string of ``length`` bytes that also starts
     anywhere else in the column, in the same text or another; strings may
-    overlap and never cross texts. Texts are taken as UTF-8.
+    overlap and never cross texts. Texts are taken as UTF-8. Where such strings
+    cover fewer than ``words`` words in a row, whole or in part, they stay.
 
     NULL counts as the empty text; texts shorter than ``length`` are kept
     whole. Repeated rows are repeats of each other and lose all their text if
@@ -275,7 +279,7 @@ def remove_repeated_text(docs: DataFrame, text_col: str = "text", length: int =
     joined = docs.join(starts, (key["a"] == F.col("_a")) & (key["b"] == F.col("_b")), "left")
     return map_blocks(joined.drop("_a", "_b"), text_col,
                       "removed_spans array<struct<start: int, end: int>>, kept_bytes binary",
-                      _remove(length)).drop("_starts")
+                      _remove(length, words)).drop("_starts")
 
 
 def whole_characters(text: str) -> Column:
