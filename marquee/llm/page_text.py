@@ -21,6 +21,8 @@ from marquee.sources.files import read_table
 HIDDEN = frozenset("head script style template noscript title iframe object svg math canvas select "
                    "datalist audio video textarea".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in a head; anything else ends it, as its own end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements on lines of their own, and those with an empty line around them.
 BLOCKS = frozenset("html body div section article aside nav header footer main address form fieldset li ul ol "
                    "dl dt dd figcaption legend details summary hr center".split())
@@ -100,6 +102,10 @@ class Page(HTMLParser):
         self.numbers: list[int | None] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open and self.open[-1] == "head" and tag not in IN_HEAD:
+            if tag in ("html", "head"):
+                return
+            self._close(len(self.open) - 1)
         if tag in ENDS:
             self._end_implied(*ENDS[tag])
         if tag in BLOCKS or tag in SPACED:
@@ -177,6 +183,8 @@ class Page(HTMLParser):
                 canvas.marker = ""
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1] == "head" and SPACE.sub("", data):
+            self._close(len(self.open) - 1)
         if self.hidden_from is None:
             self.canvases[-1].write(data, as_is="pre" in self.open)
 

@@ -114,6 +114,15 @@ def test_urls(spark):
     urls = ["https://WWW.Example.com/en/1?x#y", "http://example.com/en/", "http://a.b.example.com/en/x",
             "http://example.com/EN/", "http://example.com", "ftp://x.net/fr/1", "http://net/es/",
             "http://x.net/de/", "http://free-bets.example.org/en/", "http://notexample.com/en/",
+@pytest.mark.parametrize(("page", "text"), [
+    ("<head><title>T</title><p>Hello", "Hello"),
+    ("<html><head><meta charset=utf-8><style>p{}</style>\n Hello <b>you</b>", "Hello you"),
+    ("<html><head><html><head><title>T</title><script>no()</script><img src=x>Hello", "Hello"),
+    ("<head><title>T</title>\n<link href=x></head>\n<div>Hello</div>", "Hello")])
+def test_a_head_ends_where_the_page_begins(page, text):
+    assert visible_text(page) == text
+
+
             "http://a.org/?u=http://example.com/en/", "no scheme", "", None, "://", "http://x.org/ads-track"]
     rules = [(r.name.partition("/"), r.verdict) for r in SITE_RULES]
     frame = spark.createDataFrame([(u,) for u in urls * 2], "url string").withColumn("rule", F.lit(1))
