@@ -1,11 +1,12 @@
 """Score text quality from random-indexing word vectors and a small neural network.
 
-Words are reduced to their form: runs of capitals, small letters and digits
-shrink to one character, and a word that repeats the one before it has a form
-of its own. Each form owns a random index vector. Its word vector is that plus
-the average index vector of the forms next to it in the fitted texts. A text
-is the average of its word vectors, which a two-layer network turns into a
-probability. A temperature fitted on texts kept aside calibrates it.
+Every word, in lower case, owns a random index vector. Its word vector is that
+plus the average index vector of the words next to it in the fitted texts; a
+word that is not in them has its index vector alone. Words also have a form:
+runs of capitals, small letters and digits shrink to one character, and a word
+that repeats the one before it has a form of its own. Forms get vectors in the
+same way. A text is the average of its words' and of their forms' vectors,
+which a two-layer network turns into a probability. A temperature fitted on texts kept aside calibrates it.
 """
 
 from __future__ import annotations
@@ -17,20 +18,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.texts import TextBlock, fold_of, map_blocks
+from marquee.llm.texts import TextBlock, fold_of, map_blocks, member, mix
 from marquee.llm.training import Adam, LabelledTexts, labelled_sample, sigmoid
 from marquee.sources.files import read_table
 
 FORMS = 4096
 DIMENSIONS = 96
 HIDDEN = 24
+#: Word vectors that are added up at a time.
+STEP = 1 << 16
 
 
 @dataclass
 class QualityModel:
-    """Word vectors by form, the network's weights, and the temperature and prior of its output."""
+    """Vectors of words and forms, the network's weights, and the temperature and prior of its output.
 
+    ``words`` are the ordered hashes of the fitted words, ``contexts`` the average index vectors
+    around them. Features are shifted by ``centre`` and divided by ``spread``.
+    """
+
+    words: np.ndarray
+    contexts: np.ndarray
     vectors: np.ndarray
+    centre: np.ndarray
+    spread: np.ndarray
     layers: list[np.ndarray]
     temperature: float
     shift: float
@@ -54,8 +65,45 @@ def word_forms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return forms, words.bounds
 
 
+def index_vectors(words: np.ndarray) -> np.ndarray:
+    """The random index vector of each word, of ones and minus ones drawn from its hash."""
+    bits = np.stack([mix(words), mix(~words)], axis=1).view(np.uint8)[:, :DIMENSIONS // 8]
+    return 2 * np.unpackbits(bits, axis=1).astype(np.int8) - 1
+
+
+def average_vectors(owner: np.ndarray, item: np.ndarray, vectors: np.ndarray, n: int) -> np.ndarray:
+    """The average of the vectors of each owner's items; owners are in order."""
+    total = np.zeros((n, vectors.shape[1]), np.float32)
+    for low in range(0, len(owner), STEP):
+        part = owner[low:low + STEP]
+        cut = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        total[part[cut]] += np.add.reduceat(vectors[item[low:low + STEP]].astype(np.float32), cut, axis=0)
+    return total / np.maximum(np.bincount(owner, minlength=n), 1).astype(np.float32)[:, None]
+
+
+def word_contexts(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, and the average index vector of the words next to each."""
+    words, word = np.unique(hashes, return_inverse=True)
+    word = word.astype(np.int32)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    left = np.flatnonzero(text[1:] == text[:-1])
+    owner, beside = np.concatenate([word[left], word[left + 1]]), np.concatenate([word[left + 1], word[left]])
+    order = np.argsort(owner, kind="stable")
+    contexts = average_vectors(owner[order], beside[order], index_vectors(words), len(words))
+    return words, contexts.astype(np.float16)
+
+
+def pool_words(hashes: np.ndarray, bounds: np.ndarray, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The average word vector of each text."""
+    used, item = np.unique(hashes, return_inverse=True)
+    vectors = index_vectors(used).astype(np.float32)
+    known, at = member(used, words)
+    vectors[known] += contexts[at[known]]
+    return average_vectors(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), item, vectors, len(bounds) - 1)
+
+
 def pool(forms: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """The average word vector of each text, and the logarithm of its number of words."""
+    """The average form vector of each text, and the logarithm of its number of words."""
     n, size = len(bounds) - 1, np.diff(bounds)
     used, column = np.unique(forms, return_inverse=True)
     cell = np.repeat(np.arange(n), size) * len(used) + column
@@ -64,7 +112,7 @@ def pool(forms: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> np.ndarr
     return np.concatenate([mean, np.log1p(size)[:, None] / 5], axis=1)
 
 
-def index_words(forms: np.ndarray, bounds: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def index_forms(forms: np.ndarray, bounds: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Random-indexing vectors: a form's own index vector plus the average of its neighbours'."""
     index = random.choice([-1.0, 0.0, 0.0, 0.0, 1.0], (FORMS, DIMENSIONS))
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -93,8 +141,12 @@ def fit_quality_model(sample: LabelledTexts | None, steps: int = 600, rate: floa
     parts = [word_forms(block) for block in sample.blocks]
     forms = np.concatenate([p[0] for p in parts])
     bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
-    vectors = index_words(forms, bounds, random)
-    features = pool(forms, bounds, vectors)
+    vectors = index_forms(forms, bounds, random)
+    hashes = np.concatenate([block.words(lower=True).hash for block in sample.blocks])
+    words, contexts = word_contexts(hashes, bounds)
+    features = np.concatenate([pool_words(hashes, bounds, words, contexts), pool(forms, bounds, vectors)], axis=1)
+    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
+    features = (features - centre) / spread
     labels, aside = sample.labels, random.random(len(sample.labels)) < 0.2
     layers = [random.normal(0, 0.1, (features.shape[1], HIDDEN)), np.zeros(HIDDEN),
               random.normal(0, 0.1, HIDDEN), np.zeros(1)]
@@ -114,7 +166,7 @@ def fit_quality_model(sample: LabelledTexts | None, steps: int = 600, rate: floa
         return -np.mean(truth * np.log(p) + (1 - truth) * np.log(1 - p))
 
     temperature = min(np.geomspace(0.25, 8, 41), key=loss) if aside.any() else 1.0
-    return QualityModel(vectors, layers, float(temperature),
+    return QualityModel(words, contexts, vectors, centre, spread, layers, float(temperature),
                         float(np.log(sample.share / (1 - sample.share))))
 
 
@@ -122,7 +174,10 @@ def score_texts(block: TextBlock, model: QualityModel | None) -> np.ndarray:
     """The calibrated probability of label 1 for each text; one half without a model."""
     if model is None:
         return np.full(len(block), 0.5)
-    odds = log_odds(pool(*word_forms(block), model.vectors), model.layers)
+    words = block.words(lower=True)
+    features = np.concatenate([pool_words(words.hash, words.bounds, model.words, model.contexts),
+                               pool(*word_forms(block), model.vectors)], axis=1)
+    odds = log_odds((features - model.centre) / model.spread, model.layers)
     return sigmoid(odds / model.temperature + model.shift)
 
 

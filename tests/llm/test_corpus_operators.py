@@ -17,9 +17,11 @@ from marquee.llm.language_model import score_texts
 from marquee.llm.markov import PIECE, Model, expected_counts, log10_likelihood
 from marquee.llm.near_duplicates import PrefixTree, near_duplicate_groups
 from marquee.llm.suffixes import SuffixArray
-from marquee.llm.text_quality import score_quality
-from marquee.llm.texts import fold_of
+from marquee.llm.text_quality import fit_quality_model, score_quality
+from marquee.llm.text_quality import score_texts as score_block
+from marquee.llm.texts import TextBlock, fold_of
 from marquee.llm.toxicity import score_toxicity
+from marquee.llm.training import LabelledTexts
 from tests.llm.conftest import WORDS, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -192,3 +194,14 @@ def test_quality_of_unseen_texts(spark, odd_docs, no_docs):
     assert _accuracy(score_quality(docs, docs, labels), truth) > 0.95
     assert score_quality(odd_docs, docs, labels).where("score between 0 and 1").count() == odd_docs.count()
     assert score_quality(no_docs, no_docs, labels).count() == 0
+
+
+def test_quality_depends_on_vocabulary():
+    # Made-up texts of plain lower-case words; those of either label differ only in which words they prefer.
+    rng, letters = random.Random(4), "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(rng.choices(letters, k=6)) for _ in range(400)]
+    labels = np.arange(1500) % 2
+    texts = [" ".join(rng.choice(words[200 * y:200 * y + 200] if rng.random() < 0.4 else words) for _ in range(60))
+             for y in labels.tolist()]
+    model = fit_quality_model(LabelledTexts([TextBlock.of(texts[:1000])], labels[:1000].astype(float), 0.5))
+    assert np.mean((score_block(TextBlock.of(texts[1000:]), model) >= 0.5) == labels[1000:]) > 0.9
