@@ -2,10 +2,11 @@
 
 Navigation, notices and other boilerplate show as lines that many documents
 of one host share. Lines are compared by a hash of their words in lower case.
-A line's count is the number of different documents around it: a document is
-named by the smallest hash among its word triples outside that line, which
-copies with small edits mostly share, so a widely copied text doesn't count as
-boilerplate.
+A line's count is the number of different documents that hold it. A document is
+named by the smallest hash among its word triples outside the lines that many
+rows share, edited ones included; without such words, by all its lines. Copies
+with small edits mostly share their name, so a widely copied text doesn't count
+as boilerplate, while pages that differ in a few words of their own do count.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.texts import (TextBlock, byte_set, lists, map_blocks, range_hashes, repeats,
-                               sums_by_text, true_runs)
+from marquee.llm.texts import (TextBlock, byte_set, lists, map_blocks, mix, range_hashes, repeats,
+                               small_enough, sums_by_text, true_runs)
 from marquee.session import job_dir
 from marquee.sources.files import read_table
 
@@ -39,26 +40,27 @@ def _lines(block: TextBlock):
     return words, start, end, text, first, last
 
 
-def _line_contexts(block: TextBlock, _: pa.RecordBatch) -> list[pa.Array]:
-    """Per line: its hash, and the smallest triple hash in the other lines of its text."""
-    words, start, _, text, first, last = _lines(block)
+def _line_sketches(block: TextBlock, _: pa.RecordBatch) -> list[pa.Array]:
+    """Per text: a hash of all its lines' sketches, and the hash and sketch of each different line.
+
+    A line's sketch is the smallest hash of the word triples that start in it.
+    """
+    words, _, _, text, first, last = _lines(block)
     top = np.uint64(0xFFFFFFFFFFFFFFFF)
     triples = np.full(len(words.hash), top)
     runs = words.run_starts(3)
     triples[runs] = words.run_hashes(runs, 3)
-    bounds = np.searchsorted(start, block.offsets)
+    line = range_hashes(words.hash, first, last)
     least = np.minimum.reduceat(triples, first) if len(first) else triples[:0]
-    order = np.lexsort([least, text])
-    filled = np.flatnonzero(np.diff(bounds))
-    smallest, second = order[bounds[filled]], np.full(len(filled), top)
-    more = np.diff(bounds)[filled] > 1
-    second[more] = least[order[bounds[filled][more] + 1]]
-    around = np.repeat(least[smallest], np.diff(bounds)[filled])
-    around[smallest] = second
-    pairs = pa.StructArray.from_arrays(
-        [pa.array(range_hashes(words.hash, first, last).view(np.int64)),
-         pa.array(around.view(np.int64))], ["line", "around"])
-    return [lists(bounds, pairs)]
+    least = np.where(least == top, line, least)
+    order = np.lexsort([least, line, text])
+    new = np.ones(len(order), bool)
+    new[1:] = (text[order][1:] != text[order][:-1]) | (line[order][1:] != line[order][:-1])
+    order = order[new]
+    bounds = np.searchsorted(text[order], np.arange(len(block) + 1))
+    pairs = pa.StructArray.from_arrays([pa.array(line[order].view(np.int64)),
+                                        pa.array(least[order].view(np.int64))], ["line", "sketch"])
+    return [pa.array(sums_by_text(mix(least[order]).view(np.int64), bounds)), lists(bounds, pairs)]
 
 
 def frequent_lines(docs: DataFrame, text_col: str, host_col: str, max_share: float,
@@ -67,12 +69,22 @@ def frequent_lines(docs: DataFrame, text_col: str, host_col: str, max_share: flo
 
     There are at most ``lines per document / max_share`` such lines in a host.
     """
+    spark, path = docs.sparkSession, job_dir(docs.sparkSession, "line_sketches")
     host = F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host")
-    rows = map_blocks(docs.select(host, F.col(text_col).alias("text")), "text",
-                      "lines array<struct<line: bigint, around: bigint>>", _line_contexts)
-    seen = rows.select("host", F.explode("lines").alias("l")).select("host", "l.*").distinct()
+    (map_blocks(docs.select(host, F.col(text_col).alias("text")), "text",
+                "whole bigint, lines array<struct<line: bigint, sketch: bigint>>", _line_sketches)
+        .drop("text").where(F.size("lines") > 0).withColumn("row", F.monotonically_increasing_id())
+        .write.parquet(f"{path}/rows"))
+    rows = spark.read.parquet(f"{path}/rows")
+    sketches = rows.select("row", "host", F.explode(F.array_distinct("lines.sketch")).alias("sketch"))
+    (sketches.groupBy("host", "sketch").count().where(F.col("count") >= min_docs)
+             .select("host", "sketch").write.parquet(f"{path}/common"))
+    common = small_enough(spark.read.parquet(f"{path}/common"), 48)
+    own = sketches.join(common, ["host", "sketch"], "left_anti").groupBy("row").agg(F.min("sketch").alias("own"))
+    named = rows.join(own, "row", "left").select("host", F.coalesce("own", "whole").alias("name"), "lines.line")
+    seen = named.select("host", "name", F.explode("line").alias("line")).distinct()
     counts = seen.groupBy("host", "line").agg(F.count("*").alias("n"))
-    sizes = seen.select("host", "around").distinct().groupBy("host").agg(F.count("*").alias("docs"))
+    sizes = named.select("host", "name").distinct().groupBy("host").agg(F.count("*").alias("docs"))
     return (counts.where(F.col("n") >= min_docs).join(sizes, "host")
                   .where(F.col("n") > max_share * F.col("docs"))
                   .groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("frequent")))

@@ -91,6 +91,18 @@ def test_frequent_lines_go_and_thin_documents_are_rejected(spark):
     assert all(judged[200 + i].kept for i in range(40))
 
 
+def test_each_page_counts_once_beside_long_menus(spark):
+    rng = np.random.default_rng(5)
+    words = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10_000, n))
+    menu = "\n".join(words(10) for _ in range(30))
+    rows = [(i, f"{menu}\n{words(10)}", "a") for i in range(100)]
+    notice = words(12)
+    rows += [(1000 + i, "\n".join([words(20), words(20), *[notice] * (i < 28)]), "b") for i in range(400)]
+    judged = judge_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r.n_frequent_words == (300 if r.doc_id < 1000 else 12 * (r.doc_id < 1028)) for r in judged)
+    assert not any(r.kept for r in judged if r.doc_id < 1000)
+
+
 def test_visible_text():
     page = """<html><head><title>no</title><style>p{}</style><body><h1>Top &amp; tail</h1><p>one <b>two</b>
       <br>three<p>next<ul><li>a<li>b<ol start=3><li>x<li>y</ol><li>c</ul><table><tr><th>k<th>value
@@ -102,6 +114,15 @@ def test_visible_text():
     assert visible_text("<div>" * 20_000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<head><title>T</title><p>Hello", "Hello"),
+    ("<html><head><meta charset=utf-8><style>p{}</style>\n Hello <b>you</b>", "Hello you"),
+    ("<html><head><html><head><title>T</title><script>no()</script><img src=x>Hello", "Hello"),
+    ("<head><title>T</title>\n<link href=x></head>\n<div>Hello</div>", "Hello")])
+def test_a_head_ends_where_the_page_begins(page, text):
+    assert visible_text(page) == text
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, "</td></table>x<td>y"), (4, "<br>")],
                                   "page_id long, html string").withColumn("visible_text", F.lit(0))
@@ -114,15 +135,6 @@ def test_urls(spark):
     urls = ["https://WWW.Example.com/en/1?x#y", "http://example.com/en/", "http://a.b.example.com/en/x",
             "http://example.com/EN/", "http://example.com", "ftp://x.net/fr/1", "http://net/es/",
             "http://x.net/de/", "http://free-bets.example.org/en/", "http://notexample.com/en/",
-@pytest.mark.parametrize(("page", "text"), [
-    ("<head><title>T</title><p>Hello", "Hello"),
-    ("<html><head><meta charset=utf-8><style>p{}</style>\n Hello <b>you</b>", "Hello you"),
-    ("<html><head><html><head><title>T</title><script>no()</script><img src=x>Hello", "Hello"),
-    ("<head><title>T</title>\n<link href=x></head>\n<div>Hello</div>", "Hello")])
-def test_a_head_ends_where_the_page_begins(page, text):
-    assert visible_text(page) == text
-
-
             "http://a.org/?u=http://example.com/en/", "no scheme", "", None, "://", "http://x.org/ads-track"]
     rules = [(r.name.partition("/"), r.verdict) for r in SITE_RULES]
     frame = spark.createDataFrame([(u,) for u in urls * 2], "url string").withColumn("rule", F.lit(1))
