@@ -49,34 +49,96 @@ def _pieces(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, np.minimum(PIECE, bounds[owner + 1] - start), owner
 
 
-def expected_counts(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np.ndarray:
-    """Expected uses of each start, move and emission: one Baum-Welch step, flattened.
+@dataclass
+class _Walks:
+    """Pieces from the longest to the shortest, and the chances to get through each from state to state.
 
-    Sequences are counted in pieces of at most ``PIECE`` symbols.
+    ``place[first[d]:first[d + 1]]`` are the pieces of sequence ``d``; ``opening`` tells its first.
+    ``logs`` is the log10 of what each matrix in ``walk`` was divided by.
     """
-    states = len(model.start)
-    start, length, _ = _pieces(bounds)
+
+    begin: np.ndarray
+    size: np.ndarray
+    opening: np.ndarray
+    place: np.ndarray
+    first: np.ndarray
+    walk: np.ndarray
+    logs: np.ndarray
+
+
+def _walk(seen: np.ndarray, bounds: np.ndarray, model: Model) -> _Walks:
+    """Walk every piece from all states at once."""
+    states, n = len(model.start), len(bounds) - 1
+    start, length, owner = _pieces(bounds)
     order = np.argsort(-length, kind="stable")
-    start, length = start[order], length[order]
+    begin, size = start[order], length[order]
+    opening = begin == bounds[owner[order]]
+    walk, logs = np.zeros((len(start), states, states)), np.zeros(len(start))
+    for t in range(int(size.max(initial=0))):
+        m = int(np.searchsorted(-size, -t, "left"))
+        if t:
+            step = (walk[:m].reshape(-1, states) @ model.move).reshape(m, states, states)
+        else:
+            step = np.where(opening[:m, None, None], model.start, model.move)
+        walk[:m] = step * seen[begin[:m] + t][:, None, :]
+        if t % 8 == 7:
+            top = walk[:m].max(axis=(1, 2))
+            walk[:m] /= top[:, None, None]
+            logs[:m] += np.log10(top)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return _Walks(begin, size, opening, place, np.searchsorted(owner, np.arange(n + 1)), walk, logs)
+
+
+def training_step(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> tuple[np.ndarray, float]:
+    """Expected uses of each start, move and emission, flattened, and the log10 probability of all sequences.
+
+    Sequences are walked in pieces, each with what the ones before and after it tell of its states.
+    """
+    states = len(model.start)
     seen, posterior = model.emit.T[symbols], np.empty((len(symbols), states))
-    alive = [int(np.searchsorted(-length, -t, "left")) for t in range(int(length.max(initial=0)))]
+    w = _walk(seen, bounds, model)
+    start, count = w.begin, np.diff(w.first)
+    before, after = np.full((len(start), states), 1 / states), np.ones((len(start), states))
+    for j in range(int(count.max(initial=0))):
+        use = w.first[:-1][count > j] + j
+        piece = w.place[use]
+        reached = np.einsum("ds,dst->dt", before[piece], w.walk[piece])
+        more = count[count > j] > j + 1
+        before[w.place[use[more] + 1]] = (reached / reached.sum(axis=1, keepdims=True))[more]
+    for j in range(int(count.max(initial=0)) - 1, 0, -1):
+        use = w.first[:-1][count > j] + j
+        piece = w.place[use]
+        left = np.einsum("dst,dt->ds", w.walk[piece], after[piece])
+        after[w.place[use - 1]] = left / (left * before[piece]).sum(axis=1, keepdims=True)
+
+    alive = [int(np.searchsorted(-w.size, -t, "left")) for t in range(int(w.size.max(initial=0)))]
     ahead, scale = [], []
     for t, m in enumerate(alive):
-        now = (ahead[-1][:m] @ model.move if t else model.start) * seen[start[:m] + t]
+        reached = ahead[-1][:m] @ model.move if t else np.where(w.opening[:, None], model.start, before @ model.move)
+        now = reached * seen[start[:m] + t]
         total = now.sum(axis=1, keepdims=True)
         ahead.append(now / total)
         scale.append(total)
-    moves, back = np.zeros((states, states)), np.ones((len(start), states))
+    moves, back = np.zeros((states, states)), after
     for t in range(len(alive) - 1, -1, -1):
         m = alive[t]
         both = ahead[t] * back[:m]
         posterior[start[:m] + t] = both / both.sum(axis=1, keepdims=True)
+        later = seen[start[:m] + t] * back[:m] / scale[t]
         if t:
-            later = seen[start[:m] + t] * back[:m] / scale[t]
             moves += ahead[t - 1][:m].T @ later
             back[:m] = later @ model.move.T
+        else:
+            moves += before[~w.opening].T @ later[~w.opening]
     emitted = [np.bincount(symbols, posterior[:, s], model.emit.shape[1]) for s in range(states)]
-    return np.concatenate([posterior[start].sum(axis=0), (moves * model.move).ravel(), *emitted])
+    counts = np.concatenate([posterior[start[w.opening]].sum(axis=0), (moves * model.move).ravel(), *emitted])
+    return counts, float(sum(np.log10(x).sum() for x in scale))
+
+
+def expected_counts(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np.ndarray:
+    """Expected uses of each start, move and emission: one Baum-Welch step, flattened."""
+    return training_step(symbols, bounds, model)[0]
 
 
 def log10_likelihood(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np.ndarray:
@@ -85,33 +147,14 @@ def log10_likelihood(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> n
     Every piece is walked from all states at once, which gives a matrix; a
     sequence's matrices are then applied one after another.
     """
-    states, n = len(model.start), len(bounds) - 1
-    start, length, owner = _pieces(bounds)
-    order = np.argsort(-length, kind="stable")
-    begin, size = start[order], length[order]
-    opening = (begin == bounds[owner[order]])[:, None, None]
-    seen = model.emit.T[symbols]
-    walk, logs = np.zeros((len(start), states, states)), np.zeros(len(start))
-    for t in range(int(size.max(initial=0))):
-        m = int(np.searchsorted(-size, -t, "left"))
-        if t:
-            step = (walk[:m].reshape(-1, states) @ model.move).reshape(m, states, states)
-        else:
-            step = np.where(opening[:m], model.start, model.move)
-        walk[:m] = step * seen[begin[:m] + t][:, None, :]
-        if t % 8 == 7:
-            top = walk[:m].max(axis=(1, 2))
-            walk[:m] /= top[:, None, None]
-            logs[:m] += np.log10(top)
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    first = np.searchsorted(owner, np.arange(n + 1))
-    total, vector = np.zeros(n), np.eye(1, states).repeat(n, axis=0)
-    for j in range(int(np.diff(first).max(initial=0))):
-        use = np.flatnonzero(np.diff(first) > j)
-        piece = place[first[use] + j]
-        reached = np.einsum("ds,dst->dt", vector[use], walk[piece])
+    n = len(bounds) - 1
+    w = _walk(model.emit.T[symbols], bounds, model)
+    total, vector = np.zeros(n), np.eye(1, len(model.start)).repeat(n, axis=0)
+    for j in range(int(np.diff(w.first).max(initial=0))):
+        use = np.flatnonzero(np.diff(w.first) > j)
+        piece = w.place[w.first[use] + j]
+        reached = np.einsum("ds,dst->dt", vector[use], w.walk[piece])
         norm = reached.sum(axis=1)
         vector[use] = reached / norm[:, None]
-        total[use] += np.log10(norm) + logs[piece]
+        total[use] += np.log10(norm) + w.logs[piece]
     return total

@@ -124,7 +124,9 @@ def test_components(spark):
     assert found == {**{i: 0 for i in range(41)}, 60: 60, 70: 60, 99: 60}
 
 
-def test_hidden_markov_model_equals_all_paths():
+@pytest.mark.parametrize("piece", [PIECE, 2, 1])
+def test_hidden_markov_model_equals_all_paths(monkeypatch, piece):
+    monkeypatch.setattr("marquee.llm.markov.PIECE", piece)
     rng = np.random.default_rng(1)
     model = Model(np.array([0.3, 0.7]), np.array([[0.6, 0.4], [0.1, 0.9]]), rng.dirichlet(np.ones(3), 2))
     symbols, total = np.array([0, 2, 1, 1, 0]), np.zeros(2 + 4 + 6)
