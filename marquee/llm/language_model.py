@@ -18,15 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.markov import Model, expected_counts, log10_likelihood
+from marquee.llm.markov import Model, log10_likelihood, training_step
 from marquee.llm.texts import (TextBlock, blocks, fold_of, lists, map_blocks, member, ship_package,
                                sums_by_text)
 from marquee.session import job_dir
 from marquee.sources.files import read_table
 
 ENDINGS = 1024
-#: Words with a symbol of their own, and words whose counts every task holds.
-OWN_SYMBOLS, HELD_COUNTS = 4096, 1 << 18
+#: One word in so many has a symbol of its own, but at least ``OWN_SYMBOLS`` words.
+WORDS_PER_SYMBOL, OWN_SYMBOLS = 16, 4096
+#: Words whose counts every task holds; only these can have a symbol of their own.
+HELD_COUNTS = 1 << 18
 #: The hash that stands for the end of a text.
 END = 0
 
@@ -98,7 +100,8 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
         least = row["size"]
     held = words.where(size >= least).toArrow()
     word, ending, n = (held.column(c).to_numpy() for c in ("word", "ending", "n"))
-    frequent = np.lexsort([word, -n])[:OWN_SYMBOLS]
+    own = max(OWN_SYMBOLS, sum(row["count"] for row in sizes) // WORDS_PER_SYMBOL)
+    frequent = np.lexsort([word, -n])[:own]
     rest = np.full(ENDINGS, 0.5)
     for row in words.groupBy("ending").agg(F.sum(F.col("n") + 0.5).alias("n")).collect():
         rest[row["ending"]] += row["n"]
@@ -107,43 +110,58 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(word[order], n[order], np.sort(word[frequent]), np.maximum(rest, 0.5))
 
 
+def _symbols(vocabulary):
+    """The symbols of each block of texts, and the bounds of the texts in them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, block in blocks(batch.column(0)):
+                hashes, classes, bounds = tokens(block)
+                symbols = vocabulary.value.symbols(hashes, classes).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array([symbols.tobytes()], pa.binary()),
+                                                  pa.array([bounds.astype(np.int64).tobytes()], pa.binary())],
+                                                 ["symbols", "bounds"])
+    return run
+
+
 def train(texts: DataFrame, vocabulary: Vocabulary, ends: int, states: int, rounds: int,
-          first_texts: int) -> Model:
-    """Baum-Welch over all texts, from a start fitted to about ``first_texts`` of them."""
+          settled: float) -> Model:
+    """Baum-Welch over all texts: at least ``rounds`` rounds, and on until the likelihood settles.
+
+    It has settled when a round raises its logarithm by less than the share ``settled``.
+    """
     held = dict(zip(vocabulary.words.tolist(), vocabulary.counts.tolist()))
     background = np.concatenate([[held[w] for w in vocabulary.own.tolist()], vocabulary.rest,
                                  [ends + 0.5]])
     background = background / background.sum()
-    size, count = len(background), max(texts.count(), 1)
-    some = texts.where(F.pmod(F.xxhash64("text"), F.lit(count)) < first_texts).toArrow()
-    model = Model.random(states, background)
-    sequences = []
-    for chunk in some.column(0).chunks:
-        for _, _, block in blocks(chunk):
-            hashes, classes, bounds = tokens(block)
-            sequences.append((vocabulary.symbols(hashes, classes), bounds))
-    for _ in range(20 if sequences else 0):
-        model = Model.from_counts(sum(expected_counts(*s, model) for s in sequences), states, background)
-
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast(vocabulary)
-    for _ in range(rounds):
+    size, model = len(background), Model.random(states, background)
+    if not ends:
+        return model
+    spark, path = texts.sparkSession, job_dir(texts.sparkSession, "symbols")
+    context = spark.sparkContext
+    texts.mapInArrow(_symbols(context.broadcast(vocabulary)), "symbols binary, bounds binary").write.parquet(path)
+    sequences, places = spark.read.parquet(path), states * (states + 1 + size)
+    number, last, gain = 0, -np.inf, np.inf
+    while number < rounds or gain > settled * abs(last):
         current = context.broadcast(model)
 
         def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(states * (states + 1 + size))
+            total = np.zeros(places + 1)
             for batch in batches:
-                for _, _, block in blocks(batch.column(0)):
-                    hashes, classes, bounds = tokens(block)
-                    total += expected_counts(shared.value.symbols(hashes, classes), bounds, current.value)
+                for symbols, bounds in zip(batch.column(0), batch.column(1)):
+                    uses, logs = training_step(np.frombuffer(symbols.as_py(), np.int32),
+                                               np.frombuffer(bounds.as_py(), np.int64), current.value)
+                    total[:-1] += uses
+                    total[-1] += logs
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "uses"])
 
-        uses = (texts.mapInArrow(count_uses, "place bigint, uses double")
-                     .groupBy("place").agg(F.sum("uses").alias("uses")).toArrow())
-        total = np.zeros(states * (states + 1 + size))
+        uses = (sequences.mapInArrow(count_uses, "place bigint, uses double")
+                         .groupBy("place").agg(F.sum("uses").alias("uses")).toArrow())
+        total = np.zeros(places + 1)
         total[uses.column("place").to_numpy()] = uses.column("uses").to_numpy()
-        model = Model.from_counts(total, states, background)
+        model = Model.from_counts(total[:-1], states, background)
+        number, last, gain = number + 1, total[-1], total[-1] - last
+        current.unpersist()
     return model
 
 
@@ -181,7 +199,7 @@ def _score(vocabulary, model):
 
 
 def score_texts(docs: DataFrame, training: Column, text_col: str = "text", states: int = 6,
-                rounds: int = 2, first_texts: int = 400) -> DataFrame:
+                rounds: int = 22, settled: float = 1e-4) -> DataFrame:
     """Train on the rows where ``training`` holds and score every row.
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (tokens found in
@@ -203,7 +221,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text", state
                       F.sum(F.when(F.col("word") == END, F.col("n"))).alias("ends")).first()
     total, ends = size["n"] or 0, size["ends"] or 0
     vocabulary = build_vocabulary(counts)
-    model = train(texts, vocabulary, ends, states, rounds, first_texts)
+    model = train(texts, vocabulary, ends, states, rounds, settled)
 
     context = spark.sparkContext
     compute = _score(context.broadcast(vocabulary), context.broadcast(model))

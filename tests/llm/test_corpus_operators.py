@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import repeated_text
 from marquee.llm.components import connected_components
-from marquee.llm.language_model import score_texts
+from marquee.llm.language_model import build_vocabulary, score_texts
 from marquee.llm.markov import PIECE, Model, expected_counts, log10_likelihood
 from marquee.llm.near_duplicates import PrefixTree, near_duplicate_groups
 from marquee.llm.suffixes import SuffixArray
@@ -169,6 +169,23 @@ def test_language_model_scores(spark, odd_docs, no_docs):
     assert score_texts(odd_docs, F.lit(False)).where("n_known = 0").count() == odd_docs.count()
 
 
+def test_words_with_a_symbol_of_their_own_grow_with_the_vocabulary(spark):
+    counts = spark.range(1, 100_001).select(F.col("id").alias("word"), (F.col("id") % 1024).cast("int").alias("ending"),
+                                            F.lit(3).cast("bigint").alias("n"))
+    assert len(build_vocabulary(counts).own) == 6250
+
+
+def test_a_rare_language_gets_a_state_of_its_own(spark):
+    # Made-up texts: one in 200 is in a language with words of its own, each word in one of two topics.
+    rng = random.Random(6)
+    topics = [[f"{a}{b}x" for b in range(30)] for a in "pqrs"]
+    texts = [" ".join(rng.choices(topics[2 + i // 200 % 2 if i % 200 == 0 else i % 2], k=40)) for i in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    gain = {r.doc_id: r.score - r.base_score for r in score_texts(docs, F.lit(True)).collect()}
+    rare = [gain[i] for i in range(0, 4000, 200)]
+    assert min(rare) > 40
+
+
 def _accuracy(scored, truth: dict[int, int]) -> float:
     rows = [r for r in scored.where(fold_of("doc_id") == 0).collect()]
     assert all(0 <= r.score <= 1 for r in rows)
