@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.ordered import ordered_parts, positions
+
 
 def count_by(df: DataFrame, keys: Sequence[str], col: str | None = None,
              name: str = "n") -> DataFrame:
@@ -60,6 +62,19 @@ def group_to_bags(df: DataFrame, key: str, fields: Sequence[str],
     return df.groupBy(key).agg(reshaped.alias(name))
 
 
+def group_to_bag_parts(df: DataFrame, key: str, fields: Sequence[str], sort_fields: Sequence[str],
+                       size: int, name: str = "bag") -> DataFrame:
+    """The lists of :func:`group_to_bags` in numbered parts of ``size`` rows: ``key, part, name``.
+
+    Joined in the order of ``part`` they give the whole list. Rows get their
+    place in the list across tasks, so a key with very many rows is spread.
+    """
+    rows = ordered_parts(df.select(key, *fields), [key], sort_fields)
+    placed = positions(rows, [key], sort_fields, "_place").withColumn("part", F.floor(F.col("_place") / size))
+    bag = F.sort_array(F.collect_list(F.struct("_place", F.struct(*fields).alias("row"))))
+    return placed.groupBy(key, "part").agg(F.transform(bag, lambda x: x["row"]).alias(name))
+
+
 def occupation_totals(ratings: DataFrame, users: DataFrame, key: str = "user_id",
                       group: str = "occupation") -> DataFrame:
     """Rating rows, non-NULL ratings and their sum per ``group`` of the matched users.

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.aggregates import count_by
-from marquee.sources.catalog import load_table, partitioned_table, replace_table
+from marquee.sources.catalog import load_table, partitioned_table, replace_table, switch_table
 from marquee.sources.files import (MOVIE_FIELDS, RATING_FIELDS, USER_FIELDS, Field,
-                                   parse_delimited, read_table)
+                                   parse_delimited, parse_spaced, read_table)
 from marquee.session import ensure_database
 
 UPLOADS_DB = "uploads"
@@ -46,6 +46,33 @@ def load_rating_files(spark: SparkSession, data_dir: str, prefix: str = "u.data"
                       f"{db}.ratings", f"{db}.ratings_quarantine")
 
 
+def merge_rating_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Merge uploaded rating lines into the stored ``table`` and return it.
+
+    Fields are separated by runs of white space. Each user keeps one rating of
+    a movie: the newest, then the highest; ratings without a movie or a value
+    are dropped. Merging the same lines again changes nothing. Lines that do not
+    parse go to ``quarantine`` with a reason. If the merge fails, the stored
+    rows stay as they were.
+    """
+    stored, names = lines.sparkSession.table(table), [f.name for f in RATING_FIELDS]
+    parsed = parse_spaced(lines, RATING_FIELDS)
+    pool = (stored.select(names).filter("movie_id IS NOT NULL AND rating IS NOT NULL")
+                  .unionByName(parsed.filter("reason IS NULL").select(names)))
+    merged = (pool.groupBy("user_id", "movie_id").agg(F.max(F.struct("rating_time", "rating")).alias("last"))
+                  .select("user_id", "movie_id", "last.rating", "last.rating_time"))
+    (parsed.filter("reason IS NOT NULL").select("file", "line_no", F.col("line").alias("text"), "reason")
+           .write.mode("overwrite").saveAsTable(quarantine))
+    return switch_table(merged, table)
+
+
+def merge_rating_files(spark: SparkSession, data_dir: str, prefix: str = "u.data") -> DataFrame:
+    """Store the ratings table, then bring it up to date with the uploaded rating files."""
+    db = ensure_database(spark, UPLOADS_DB)
+    switch_table(read_table(spark, data_dir, "ratings").select([f.name for f in RATING_FIELDS]), f"{db}.current_ratings")
+    return merge_rating_lines(_upload_lines(spark, data_dir, prefix), f"{db}.current_ratings", f"{db}.merge_quarantine")
+
+
 def load_user_files(spark: SparkSession, data_dir: str, prefix: str = "u.user") -> DataFrame:
     """Pipe-separated user files: exactly five fields, integer id, integer or empty age."""
     db = ensure_database(spark, UPLOADS_DB)
@@ -125,6 +152,25 @@ JOIN movies m ON m.movie_id = c.movie_id
 """
 
 
+RATING_LINES_SQL = r"""
+SELECT TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS movie_id,
+       TRY_CAST(f[3] AS INTEGER) AS rating, TRY_CAST(f[4] AS BIGINT) AS rating_time
+FROM (SELECT regexp_extract_all(regexp_replace(line, '^\x{{FEFF}}+', ''), '[^ \t\n\r\f\x0B]+') AS f FROM {lines})
+WHERE len(f) = 4 AND len(list_filter(f, lambda x: NOT regexp_full_match(x, '-?[0-9]+'))) = 0
+  AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+  AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+"""
+
+MERGE_RATING_FILES_SQL = f"""
+WITH l AS (SELECT line FROM upload_lines WHERE starts_with(file, 'u.data')),
+pool AS ({RATING_LINES_SQL.format(lines="l")} UNION ALL
+         SELECT user_id, movie_id, rating, rating_time FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL)
+SELECT user_id, movie_id, rating, rating_time FROM pool
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
+                           ORDER BY rating_time DESC NULLS LAST, rating DESC) = 1
+"""
+
+
 def _loader_sql(prefix: str, sep_code: int, fields: Sequence[Field], exact: bool) -> str:
     """SQL form of a loader's accepted rows, used as its reference in tests."""
     def is_int(i: int, f: Field) -> str:

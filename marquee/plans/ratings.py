@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import epoch_seconds, release_date
 from marquee.functions.numbers import zero_padded
 from marquee.functions.text import ascii_only
-from marquee.operators.aggregates import (count_by, group_to_bags, merge_partial_means,
+from marquee.operators.aggregates import (count_by, group_to_bag_parts, group_to_bags, merge_partial_means,
                                           rating_stats, sum_and_count)
 from marquee.operators.joins import attach_to_bounded, lookup
 from marquee.operators.ranking import top_k
@@ -138,6 +138,12 @@ def movie_rating_bags(spark: SparkSession, data_dir: str) -> DataFrame:
                          sort_fields=["user_id", "rating_time", "rating"], name="ratings")
 
 
+def movie_rating_bag_parts(spark: SparkSession, data_dir: str, size: int = 10_000) -> DataFrame:
+    """The lists of :func:`movie_rating_bags` in parts of at most ``size`` ratings, however popular a movie is."""
+    return group_to_bag_parts(rated(_ratings(spark, data_dir)), "movie_id", ["user_id", "rating", "rating_time"],
+                              ["user_id", "rating_time", "rating"], size, "ratings")
+
+
 def movie_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release text parsed as ``d-MMM-yyyy`` into a date and UTC epoch seconds (NULL when invalid)."""
     movies = _movies(spark, data_dir).select("movie_id", "release_text")
@@ -231,6 +237,15 @@ SELECT movie_id,
 FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
 """
 
+MOVIE_RATING_BAG_PARTS_SQL = """
+WITH r AS (SELECT *, (row_number() OVER (PARTITION BY movie_id ORDER BY user_id NULLS FIRST, rating_time NULLS FIRST,
+                                                      rating NULLS FIRST) - 1) // 10000 AS part
+           FROM ratings WHERE movie_id IS NOT NULL)
+SELECT movie_id, part, list({'user_id': user_id, 'rating': rating, 'rating_time': rating_time}
+                            ORDER BY user_id NULLS FIRST, rating_time NULLS FIRST, rating NULLS FIRST) AS ratings
+FROM r GROUP BY movie_id, part
+"""
+
 MOVIE_RELEASE_DATES_SQL = """
 SELECT movie_id, release_text, d AS release_date, CAST(epoch(d) AS BIGINT) AS release_time
 FROM (SELECT movie_id, release_text,

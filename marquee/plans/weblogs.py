@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.logs import log_field, parsed_log_columns, request_url
@@ -76,6 +76,47 @@ def url_window_top(spark: SparkSession, data_dir: str, size: int = 300, slide: i
     return top_urls_table(read_table(spark, data_dir, "access_log"), size, slide, k)
 
 
+LOG_TIME_PATTERN = (r"^[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}"
+                    r":[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z")
+
+
+def log_instant(text: Column) -> Column:
+    """The instant of a log time such as ``22/Jun/2021:06:43:52 +0000``; NULL if it is not a real time."""
+    return F.when(text.rlike(LOG_TIME_PATTERN), F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss xx")))
+
+
+def group_visits(requests: DataFrame, gap: int = 1800, block: int = 6 * 3600) -> DataFrame:
+    """Visits ``(host, visit_start, visit_end, n)`` of requests ``(host, at)``.
+
+    A visit ends when more than ``gap`` seconds pass without a request.
+    Requests are first counted by second and grouped within blocks of time;
+    then the pieces of a visit are joined across blocks. A host's pieces are
+    as many as gaps and blocks fit into the log, however busy it is, so no
+    task holds all its requests. Requests without a host or a time are left out.
+    """
+    seconds = (requests.where("host IS NOT NULL AND at IS NOT NULL")
+                       .groupBy("host", F.unix_seconds("at").alias("start")).agg(F.count("*").alias("n"))
+                       .withColumns({"end": F.col("start"), "block": F.floor(F.col("start") / block)}))
+
+    def joined(pieces: DataFrame, *keys: str) -> DataFrame:
+        """Join pieces of a key that are at most a gap apart."""
+        order = Window.partitionBy(*keys).orderBy("start")
+        new = F.coalesce(F.col("start") - F.lag("end").over(order) > gap, F.lit(True))
+        return (pieces.withColumn("new", new.cast("int")).withColumn("visit", F.sum("new").over(order))
+                      .groupBy(*keys, "visit").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")))
+
+    return joined(joined(seconds, "host", "block"), "host").select(
+        "host", F.timestamp_seconds("start").alias("visit_start"), F.timestamp_seconds("end").alias("visit_end"), "n")
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """Visits of every host in the access log, by the time in the line, whenever it arrived."""
+    line = F.col("line")
+    requests = read_table(spark, data_dir, "access_log").select(
+        log_field(line, "host").alias("host"), log_instant(log_field(line, "log_time")).alias("at"))
+    return group_visits(requests, gap)
+
+
 # Reference SQL over the tables registered under their own names. The pattern is
 # the combined log format; DuckDB's RE2 has no possessive or Unicode \s switches,
 # so it spells white space as [\s\x{0B}] and non-blanks as its complement.
@@ -103,6 +144,16 @@ URL_OF_LINE_SQL = f"list_extract(regexp_extract_all({_group(5)}, '\\S+'), 2)"
 
 REQUEST_URLS_SQL = f"SELECT arrival_ts, {URL_OF_LINE_SQL} AS url FROM access_log"
 
+VISITOR_SESSIONS_SQL = f"""
+WITH p AS (SELECT {_group(1)} AS host, {_group(4)} AS t FROM access_log),
+q AS (SELECT host, epoch(try_strptime(t[:20], '%d/%b/%Y:%H:%M:%S'))
+             - (CASE t[22] WHEN '-' THEN -1 ELSE 1 END) * (CAST(t[23:24] AS BIGINT) * 3600 + CAST(t[25:26] AS BIGINT) * 60) AS s
+      FROM p WHERE regexp_full_match(t, '[0-9]{{2}}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{{4}}(:[0-9]{{2}}){{3}} [+-][0-9]{{4}}')),
+v AS (SELECT host, s, coalesce(s - lag(s) OVER w > 1800, true) AS new FROM q WHERE s IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY s)),
+n AS (SELECT host, s, sum(new::INT) OVER (PARTITION BY host ORDER BY s) AS visit FROM v)
+SELECT host, to_timestamp(min(s)) AS visit_start, to_timestamp(max(s)) AS visit_end, count(*) AS n FROM n GROUP BY host, visit
+"""
+
 URL_HIT_COUNTS_SQL = f"SELECT {URL_OF_LINE_SQL} AS url, count(*) AS n FROM access_log GROUP BY url"
 
 URL_HIT_COUNTS_BY_STATUS_SQL = f"""

@@ -43,6 +43,10 @@ MOVIE_FIELDS = [Field("movie_id", "integer", "bigint"), Field("title"), Field("r
                 Field("video_release"), Field("url")]
 
 
+#: A field between runs of white space.
+FIELD_PATTERN = r"[^ \t\n\r\f\x0B]+"
+
+
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return, then one leading byte-order mark."""
     return F.regexp_replace(F.regexp_replace(line, "\\r\\z", ""), "^\\x{FEFF}", "")
@@ -62,6 +66,24 @@ def parse_delimited(lines: DataFrame, sep: str, fields: Sequence[Field], exact:
     staged = (lines.select(*keep, F.col(line_col).alias("line"), cleaned.alias("_clean"))
                    .filter(F.col("_clean") != "")
                    .withColumn("_parts", F.split("_clean", split_re, -1)))
+    return _typed_fields(staged, fields, exact, keep)
+
+
+def parse_spaced(lines: DataFrame, fields: Sequence[Field], line_col: str = "line",
+                 keep: Sequence[str] = ("file", "line_no")) -> DataFrame:
+    """Like :func:`parse_delimited`, for fields that runs of white space separate.
+
+    White space before the first and after the last field does not matter, and
+    byte-order marks at the start of a line are dropped. Lines without any
+    field are dropped too.
+    """
+    parts = F.regexp_extract_all(F.regexp_replace(F.col(line_col), "^\\x{FEFF}+", ""), F.lit(FIELD_PATTERN), 0)
+    staged = (lines.select(*keep, F.col(line_col).alias("line"), parts.alias("_parts"))
+                   .filter(F.size("_parts") > 0))
+    return _typed_fields(staged, fields, True, keep)
+
+
+def _typed_fields(staged: DataFrame, fields: Sequence[Field], exact: bool, keep: Sequence[str]) -> DataFrame:
     n = F.size("_parts")
     count_ok = (n == len(fields)) if exact else (n >= len(fields))
     typed, problems = [], [F.when(~count_ok, F.lit("field_count"))]

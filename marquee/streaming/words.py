@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.text import single_separator_tokens, words
+from marquee.operators.windows import tumbling_counts
 from marquee.plans.text import SENTENCE_TOKENS_SQL, SENTENCE_WORDS_SQL
 from marquee.streaming.spool import start, write_batch_partition
 
@@ -17,26 +18,48 @@ TRACE_PIECE = 65536
 
 def windowed_word_counts(lines: DataFrame, out: str, checkpoint: str, seconds: int = 5,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Count single-separator tokens per back-to-back window of arrival time.
-
-    Each micro-batch writes its own counts under its batch id, and reading adds
-    them up. Lines may be read in any order: one that comes late corrects its
-    window, however old that is, and no state is kept between batches.
+    """Count single-separator tokens per back-to-back window of arrival time, and deliver closed windows.
+
+    A window closes when a line, or a row of the clock (whose line is NULL),
+    arrives after its end; see :func:`marquee.streaming.spool.with_clock`. It
+    is delivered to ``out`` once, and again with its new counts if late lines
+    change it. Counts are kept in ``out`` with the ending ``_parts``, so old
+    windows can be corrected without any state in memory. All output is keyed
+    by batch id: a batch that runs again replaces its own.
     """
+    parts, progress = f"{out}_parts", f"{out}_progress"
+    step = seconds * 1_000_000
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         tokens = batch.select("arrival_ts", F.explode(single_separator_tokens("line")).alias("word"))
-        counts = (tokens.groupBy(F.window("arrival_ts", f"{seconds} seconds"), "word")
-                        .agg(F.count(F.lit(1)).alias("n"))
-                        .select(F.col("window.start").alias("window_start"), "word", "n"))
-        write_batch_partition(counts, out, batch_id)
+        write_batch_partition(tumbling_counts(tokens, "word", "arrival_ts", seconds), parts, batch_id)
+        newest = batch.agg(F.max(F.floor(F.unix_micros("arrival_ts") / step)).alias("newest")).where("newest IS NOT NULL")
+        write_batch_partition(newest, progress, batch_id)
+        seen = spark.read.schema("newest BIGINT, batch_id BIGINT").parquet(progress)
+        now, before = seen.where(F.col("batch_id") <= batch_id).agg(
+            F.max("newest"), F.max(F.when(F.col("batch_id") < batch_id, F.col("newest")))).first()
+        if now is None:
+            return
+        counts = spark.read.schema(f"{WINDOW_COUNT_SCHEMA}, batch_id BIGINT").parquet(parts)
+        counts = counts.where((F.col("batch_id") <= batch_id) & (F.col("window_start") < F.timestamp_micros(F.lit(now * step))))
+        # Windows that closed since the last batch, and older ones that lines of this batch fall into.
+        fresh = counts.where(F.col("batch_id") == batch_id)
+        if before is not None:
+            fresh = fresh.unionByName(counts.where(F.col("window_start") >= F.timestamp_micros(F.lit(before * step))))
+        due = fresh.select("window_start").distinct()
+        oldest = due.agg(F.min("window_start")).first()[0]
+        if oldest is not None:
+            closed = counts.where(F.col("window_start") >= F.lit(oldest)).join(due, "window_start", "left_semi")
+            write_batch_partition(closed.groupBy("window_start", "word").agg(F.sum("n").alias("n")), out, batch_id)
 
     return start(lines.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Counts per window and word over all lines read so far."""
-    parts = spark.read.schema(f"{WINDOW_COUNT_SCHEMA}, batch_id BIGINT").parquet(out)
-    return parts.groupBy("window_start", "word").agg(F.sum("n").alias("n"))
+    """The last delivered counts of every closed window (counts only grow, so the last are the largest)."""
+    delivered = spark.read.schema(f"{WINDOW_COUNT_SCHEMA}, batch_id BIGINT").parquet(out)
+    return delivered.groupBy("window_start", "word").agg(F.max("n").alias("n"))
 
 
 def running_word_counts(lines: DataFrame, out: str, checkpoint: str,

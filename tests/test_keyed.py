@@ -16,10 +16,10 @@ CHANGES = "change_id BIGINT, state STRING, city STRING, population BIGINT, seq B
 
 def test_literal_rows_and_prefix_lookup(spark):
     base = spark.createDataFrame([], BASE)
-    changes = spark.createDataFrame([(1, "NY", "New York", 8143197, 1),
-                                     (2, "CA", "Los Angeles", 3844829, 2)], CHANGES)
+    changes = spark.createDataFrame([(1, "AB", "Elmford", 5200, 1),
+                                     (2, "CD", "Port Wren", 81000, 2)], CHANGES)
     table = apply_population_changes(base, changes)
-    assert rows_of(key_prefix_scan(table, state="NY")) == [("NY", "New York", 8143197, 1)]
+    assert rows_of(key_prefix_scan(table, state="AB")) == [("AB", "Elmford", 5200, 1)]
 
 
 def test_newest_write_wins_and_replay_changes_nothing(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.plans import keyed, loads, people, ratings, text, weblogs
+from marquee.plans import keyed, loads, people, ratings, tastes, text, weblogs
 from tests.conftest import assert_matches_sql, data_dirs
 
 ORACLES = [
@@ -43,6 +43,11 @@ ORACLES = [
     (weblogs.parsed_access_log, weblogs.PARSED_ACCESS_LOG_SQL),
     (weblogs.request_urls, weblogs.REQUEST_URLS_SQL),
     (weblogs.url_hit_counts, weblogs.URL_HIT_COUNTS_SQL),
+    (ratings.movie_rating_bag_parts, ratings.MOVIE_RATING_BAG_PARTS_SQL),
+    (loads.merge_rating_files, loads.MERGE_RATING_FILES_SQL),
+    (weblogs.visitor_sessions, weblogs.VISITOR_SESSIONS_SQL),
+    (tastes.similar_titles, tastes.SIMILAR_TITLES_SQL),
+    (tastes.top_titles_by_sector, tastes.TOP_TITLES_BY_SECTOR_SQL),
     (text.sentence_words, text.SENTENCE_WORDS_SQL),
     (text.sentence_tokens, text.SENTENCE_TOKENS_SQL),
 ]

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from marquee.plans import movies_db, people
 from marquee.plans.loads import load_lines
 from marquee.session import ensure_database, job_dir
-from marquee.sources.catalog import external_table, sql_over_views
+from marquee.sources.catalog import external_table, merge_into_table, sql_over_views, switch_table
 from marquee.sources.files import (RATING_FIELDS, USER_FIELDS, parse_records, read_records,
                                    write_records)
-from marquee.sources.stores import append_documents, scan_source, write_keyed
+from marquee.sources.jdbc import jdbc_merge
+from marquee.sources.stores import append_documents, scan_source
 from tests.conftest import rows_of
 
 PROPS = {"driver": people.DERBY_DRIVER}
@@ -103,20 +104,53 @@ def test_external_table_keeps_files_when_dropped(spark):
     assert out.first().n == 7
 
 
-def test_keyed_store_write_is_idempotent_and_pushes_filters(spark, sf_dir):
-    folder = job_dir(spark, "test_keyed")
-    opts = {"url": people.derby_url(f"{folder}/db"), "dbtable": "U", **PROPS}
+def test_keyed_merge_is_idempotent_and_pushes_filters(spark, sf_dir):
+    url = people.derby_url(f"{job_dir(spark, 'test_keyed')}/db")
     users = spark.read.parquet(f"{sf_dir}/users.parquet")
-    write_keyed(users, None, ["user_id"], "jdbc", {**opts, "truncate": "true"})
-    existing = spark.read.format("jdbc").options(**opts).load()
-    write_keyed(users, existing, ["user_id"], "jdbc", {**opts, "truncate": "true"})
-    back = scan_source(spark, "jdbc", opts, columns=people.USER_COLUMNS,
+    for _ in range(2):
+        jdbc_merge(users, url, "U", ["user_id"], PROPS)
+    back = scan_source(spark, "jdbc", {"url": url, "dbtable": "U", **PROPS}, columns=people.USER_COLUMNS,
                        where=F.col("age") < 20)
     assert rows_of(back) == rows_of(users.filter(F.col("age") < 20))
     plan = back._jdf.queryExecution().executedPlan().toString()
     assert "LessThan(age,20)" in plan
 
 
+def test_failed_keyed_merge_leaves_the_store_as_it_was(spark):
+    url = people.derby_url(f"{job_dir(spark, 'test_merge')}/db")
+    stored = spark.createDataFrame([(1, "a"), (2, "b")], "id BIGINT, name STRING")
+    jdbc_merge(stored, url, "M", ["id"], PROPS)
+    twice = spark.createDataFrame([(3, "c"), (1, "x"), (1, "y")], stored.schema)
+    with pytest.raises(Exception):
+        jdbc_merge(twice, url, "M", ["id"], PROPS)
+    assert rows_of(spark.read.jdbc(url, "M", properties=PROPS)) == [(1, "a"), (2, "b")]
+
+
+def test_user_store_takes_the_last_line_of_each_user(spark):
+    url = people.derby_url(f"{job_dir(spark, 'test_users')}/db")
+    stored = spark.createDataFrame([(1, 30, " F", "artist", "01"), (2, 40, "M", "", "02")], people.USER_SCHEMA)
+    jdbc_merge(stored, url, "S", ["user_id"], PROPS)
+    lines = spark.createDataFrame([("u.user.2", 1, "1|31|F||"), ("u.user.1", 9, "1|99|M|x|y"), ("u.user.2", 2, "1||F|doctor|"),
+                                   ("u.user.1", 1, "3|5|M|child|03"), ("u.user.1", 2, "oops")], "file STRING, line_no INT, line STRING")
+    table = f"{ensure_database(spark)}.test_user_rejects"
+    expected = [(1, None, "F", "doctor", None), (2, 40, "M", "", "02"), (3, 5, "M", "child", "03")]
+    for _ in range(2):
+        assert rows_of(people.sync_user_store(lines, url, "S", table, PROPS)) == expected
+    assert rows_of(spark.table(table)) == [("u.user.1", 2, "oops", "field_count")]
+
+
+def test_switched_table_keeps_old_rows_when_a_write_breaks(spark):
+    name = f"{ensure_database(spark)}.test_switch"
+    switch_table(spark.range(3), name)
+    assert rows_of(switch_table(spark.table(name).select((F.col("id") * 2).alias("id")), name)) == [(0,), (2,), (4,)]
+    with pytest.raises(Exception):
+        switch_table(spark.table(name).select(F.raise_error(F.lit("broken")).cast("bigint").alias("id")), name)
+    with pytest.raises(ValueError):
+        switch_table(spark.range(3).withColumnRenamed("id", "other"), name)
+    assert rows_of(spark.table(name)) == [(0,), (2,), (4,)]
+    assert rows_of(merge_into_table(spark.range(3, 5), name, ["id"])) == [(0,), (2,), (3,), (4,)]
+
+
 def test_documents_append_twice_doubles(spark, sf_dir):
     path = f"{job_dir(spark, 'test_docs')}/c"
     users = spark.read.parquet(f"{sf_dir}/users.parquet")
