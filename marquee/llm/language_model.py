@@ -3,7 +3,8 @@
 Words are counted over all training texts. The most frequent words are symbols
 of their own; the others share a symbol by their ending. Latent states emit
 symbols and are trained by Baum-Welch: each task adds up the expected counts of
-its texts, Spark sums them, and the sums give the next model. A word's
+its texts, Spark sums them, and the sums of all parts of the corpus give the next
+model. A word's
 probability is that of its symbol in the sequence times its share of the
 symbol, so the probabilities of all texts add up to one.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.markov import Model, log10_likelihood, training_step
-from marquee.llm.texts import (TextBlock, blocks, fold_of, lists, map_blocks, member, ship_package,
+from marquee.llm.texts import (TextBlock, blocks, fold_of, gather_ranges, lists, map_blocks, member, ship_package,
                                sums_by_text)
 from marquee.session import job_dir
 from marquee.sources.files import read_table
@@ -29,6 +30,10 @@ ENDINGS = 1024
 WORDS_PER_SYMBOL, OWN_SYMBOLS = 16, 4096
 #: Words whose counts every task holds; only these can have a symbol of their own.
 HELD_COUNTS = 1 << 18
+#: Parts of the corpus after which the model is updated, and tokens counted at once.
+PARTS, STEP_TOKENS = 8, 1 << 18
+#: Symbols whose counts travel together.
+SYMBOL_RANGE = 4096
 #: The hash that stands for the end of a text.
 END = 0
 
@@ -111,23 +116,79 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def _symbols(vocabulary):
-    """The symbols of each block of texts, and the bounds of the texts in them."""
+    """The symbols of the texts, dealt to the parts of the corpus, and the length of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, sizes = [[] for _ in range(PARTS)], [[] for _ in range(PARTS)]
+
+        def flush(part: int) -> pa.RecordBatch:
+            row = [pa.array([part], pa.int32()), pa.array([np.concatenate(held[part]).tobytes()], pa.binary()),
+                   pa.array([np.concatenate(sizes[part]).tobytes()], pa.binary())]
+            held[part].clear()
+            sizes[part].clear()
+            return pa.RecordBatch.from_arrays(row, ["part", "symbols", "sizes"])
+
         for batch in batches:
             for _, _, block in blocks(batch.column(0)):
                 hashes, classes, bounds = tokens(block)
-                symbols = vocabulary.value.symbols(hashes, classes).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array([symbols.tobytes()], pa.binary()),
-                                                  pa.array([bounds.astype(np.int64).tobytes()], pa.binary())],
-                                                 ["symbols", "bounds"])
+                symbols, size = vocabulary.value.symbols(hashes, classes).astype(np.int32), np.diff(bounds)
+                part = np.arange(len(size)) % PARTS
+                for k in range(PARTS):
+                    own = np.flatnonzero(part == k)
+                    held[k].append(symbols[gather_ranges(bounds[:-1][own], size[own])])
+                    sizes[k].append(size[own])
+                    if sum(len(x) for x in held[k]) > STEP_TOKENS:
+                        yield flush(k)
+        for k in range(PARTS):
+            if held[k]:
+                yield flush(k)
+    return run
+
+
+def _count_uses(model, states: int):
+    """Expected uses of states and symbols, packed by ranges of symbols; range -1 has starts, moves and the likelihood."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, uses = np.zeros(states * (states + 1) + 1), None
+        for batch in batches:
+            for symbols, sizes in zip(batch.column(0), batch.column(1)):
+                bounds = np.append(0, np.cumsum(np.frombuffer(sizes.as_py(), np.int64)))
+                counts, logs = training_step(np.frombuffer(symbols.as_py(), np.int32), bounds, model.value)
+                head += np.append(counts[:states * (states + 1)], logs)
+                emitted = counts[states * (states + 1):].reshape(states, -1)
+                uses = emitted if uses is None else uses + emitted
+        if uses is None:
+            return
+        used = np.flatnonzero(uses.any(axis=0))
+        cut = np.searchsorted(used, np.arange(0, uses.shape[1] + SYMBOL_RANGE, SYMBOL_RANGE))
+        rows = [(-1, b"", head.tobytes())]
+        rows += [(i, used[a:b].astype(np.int32).tobytes(), uses[:, used[a:b]].astype(np.float32).tobytes())
+                 for i, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a]
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
+                                         ["range", "symbols", "uses"])
+    return run
+
+
+def _add_uses(states: int):
+    """Add up the packed uses of each range of symbols."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, symbols, uses in zip(*(column.to_pylist() for column in batch.columns)):
+                if number < 0:
+                    total[number] = total.get(number, 0) + np.frombuffer(uses)
+                else:
+                    at = np.frombuffer(symbols, np.int32) - number * SYMBOL_RANGE
+                    total.setdefault(number, np.zeros((states, SYMBOL_RANGE)))[:, at] += np.frombuffer(uses, np.float32).reshape(states, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
+                                         ["range", "uses"])
     return run
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, ends: int, states: int, rounds: int,
-          settled: float) -> Model:
-    """Baum-Welch over all texts: at least ``rounds`` rounds, and on until the likelihood settles.
+def train(texts: DataFrame, vocabulary: Vocabulary, ends: int, states: int, passes: int) -> Model:
+    """Incremental Baum-Welch over all texts.
 
-    It has settled when a round raises its logarithm by less than the share ``settled``.
+    The corpus is dealt to ``PARTS`` parts. After each one the model is made
+    anew from the latest counts of all parts, so it improves several times in a
+    pass. Every text counts in each of the ``passes``.
     """
     held = dict(zip(vocabulary.words.tolist(), vocabulary.counts.tolist()))
     background = np.concatenate([[held[w] for w in vocabulary.own.tolist()], vocabulary.rest,
@@ -138,30 +199,27 @@ def train(texts: DataFrame, vocabulary: Vocabulary, ends: int, states: int, roun
         return model
     spark, path = texts.sparkSession, job_dir(texts.sparkSession, "symbols")
     context = spark.sparkContext
-    texts.mapInArrow(_symbols(context.broadcast(vocabulary)), "symbols binary, bounds binary").write.parquet(path)
-    sequences, places = spark.read.parquet(path), states * (states + 1 + size)
-    number, last, gain = 0, -np.inf, np.inf
-    while number < rounds or gain > settled * abs(last):
-        current = context.broadcast(model)
-
-        def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(places + 1)
-            for batch in batches:
-                for symbols, bounds in zip(batch.column(0), batch.column(1)):
-                    uses, logs = training_step(np.frombuffer(symbols.as_py(), np.int32),
-                                               np.frombuffer(bounds.as_py(), np.int64), current.value)
-                    total[:-1] += uses
-                    total[-1] += logs
-            used = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "uses"])
-
-        uses = (sequences.mapInArrow(count_uses, "place bigint, uses double")
-                         .groupBy("place").agg(F.sum("uses").alias("uses")).toArrow())
-        total = np.zeros(places + 1)
-        total[uses.column("place").to_numpy()] = uses.column("uses").to_numpy()
-        model = Model.from_counts(total[:-1], states, background)
-        number, last, gain = number + 1, total[-1], total[-1] - last
-        current.unpersist()
+    known = context.broadcast(vocabulary)
+    (texts.mapInArrow(_symbols(known), "part int, symbols binary, sizes binary")
+          .write.partitionBy("part").parquet(path))
+    known.unpersist()
+    sequences = spark.read.schema("symbols binary, sizes binary, part int").parquet(path)
+    latest = np.zeros((PARTS, states * (states + 1 + size)), np.float32)
+    for turn in range(passes * PARTS):
+        current, part = context.broadcast(model), turn % PARTS
+        uses = (sequences.where(F.col("part") == part).select("symbols", "sizes")
+                         .mapInArrow(_count_uses(current, states), "range int, symbols binary, uses binary")
+                         .repartition("range").mapInArrow(_add_uses(states), "range int, uses binary").collect())
+        if uses:
+            emitted = np.zeros((states, -(-size // SYMBOL_RANGE) * SYMBOL_RANGE))
+            for row in uses:
+                if row["range"] < 0:
+                    latest[part, :states * (states + 1)] = np.frombuffer(row["uses"])[:-1]
+                else:
+                    emitted[:, row["range"] * SYMBOL_RANGE:][:, :SYMBOL_RANGE] = np.frombuffer(row["uses"]).reshape(states, -1)
+            latest[part, states * (states + 1):] = emitted[:, :size].ravel()
+            model = Model.from_counts(latest.sum(axis=0, dtype=np.float64), states, background)
+        current.destroy()
     return model
 
 
@@ -199,7 +257,7 @@ def _score(vocabulary, model):
 
 
 def score_texts(docs: DataFrame, training: Column, text_col: str = "text", states: int = 6,
-                rounds: int = 22, settled: float = 1e-4) -> DataFrame:
+                passes: int = 4) -> DataFrame:
     """Train on the rows where ``training`` holds and score every row.
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (tokens found in
@@ -221,7 +279,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text", state
                       F.sum(F.when(F.col("word") == END, F.col("n"))).alias("ends")).first()
     total, ends = size["n"] or 0, size["ends"] or 0
     vocabulary = build_vocabulary(counts)
-    model = train(texts, vocabulary, ends, states, rounds, settled)
+    model = train(texts, vocabulary, ends, states, passes)
 
     context = spark.sparkContext
     compute = _score(context.broadcast(vocabulary), context.broadcast(model))
