@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from marquee.llm.texts import SPACES, TextBlock, gather_ranges, map_blocks
 from marquee.sources.files import read_table
 
+#: Pieces encoded at a time; their encodings take far more memory than their ids.
+PIECES = 1 << 13
+
 
 def byte_characters() -> dict[str, int]:
     """The character that stands for each byte in a byte-level vocabulary file.
@@ -78,11 +81,15 @@ def _encoder(definition: Broadcast[str], cuts: Broadcast[np.ndarray]):
         _, at, piece = np.unique(block.span_hashes(start, end), return_index=True,
                                  return_inverse=True)
         text = block.data.tobytes()
-        coded = made[0].encode_batch_fast([text[a:b].decode() for a, b in zip(start[at], end[at])],
-                                          add_special_tokens=False)
-        ids = [c.ids for c in coded]
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), "<u4", int(length.sum()))
+        length, flat = [np.zeros(0, np.int64)], [np.zeros(0, "<u4")]
+        for low in range(0, len(at), PIECES):
+            part = at[low:low + PIECES]
+            coded = made[0].encode_batch_fast([text[a:b].decode() for a, b in zip(start[part], end[part])],
+                                              add_special_tokens=False)
+            ids = [c.ids for c in coded]
+            length.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), "<u4", int(length[-1].sum())))
+        length, flat = np.concatenate(length), np.concatenate(flat)
         taken = length[piece]
         tokens = flat[gather_ranges((np.cumsum(length) - length)[piece], taken)]
         bounds = np.concatenate([[0], np.cumsum(taken)])[first]

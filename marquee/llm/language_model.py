@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.markov import Model, log10_likelihood, training_step
-from marquee.llm.texts import (TextBlock, blocks, fold_of, gather_ranges, lists, map_blocks, member, ship_package,
+from marquee.llm.markov import Model, expected_counts, log10_likelihood
+from marquee.llm.texts import (TextBlock, blocks, fold_of, gather_ranges, lists, map_blocks, member, mix, ship_package,
                                sums_by_text)
 from marquee.session import job_dir
 from marquee.sources.files import read_table
@@ -41,13 +41,18 @@ END = 0
 def tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and ending class of every word, an end after each text's words, and the bounds."""
     words = block.words(lower=True)
-    ending = block.span_hashes(np.maximum(words.end - 3, words.start), words.end, lower=True)
+    letters = np.arange(256, dtype=np.uint64)
+    letters[0x41:0x5B] += 0x20
+    letters, ending = letters[block.data], np.zeros(len(words.end), np.uint64)
+    for j in range(1, 4):
+        at = words.end - j
+        ending = ending << np.uint64(8) | np.where(at >= words.start, letters[at], 0).astype(np.uint64)
     n = len(words.bounds) - 1
     place = np.arange(len(words.hash)) + words.text_of()
     hashes = np.full(len(words.hash) + n, END, np.int64)
     classes = np.full(len(hashes), ENDINGS, np.int64)
     hashes[place] = words.hash.view(np.int64)
-    classes[place] = (ending % np.uint64(ENDINGS)).astype(np.int64)
+    classes[place] = (mix(ending) % np.uint64(ENDINGS)).astype(np.int64)
     return hashes, classes, words.bounds + np.arange(n + 1)
 
 
@@ -145,14 +150,14 @@ def _symbols(vocabulary):
 
 
 def _count_uses(model, states: int):
-    """Expected uses of states and symbols, packed by ranges of symbols; range -1 has starts, moves and the likelihood."""
+    """Expected uses of states and symbols, packed by ranges of symbols; range -1 has starts and moves."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, uses = np.zeros(states * (states + 1) + 1), None
+        head, uses = np.zeros(states * (states + 1)), None
         for batch in batches:
             for symbols, sizes in zip(batch.column(0), batch.column(1)):
                 bounds = np.append(0, np.cumsum(np.frombuffer(sizes.as_py(), np.int64)))
-                counts, logs = training_step(np.frombuffer(symbols.as_py(), np.int32), bounds, model.value)
-                head += np.append(counts[:states * (states + 1)], logs)
+                counts = expected_counts(np.frombuffer(symbols.as_py(), np.int32), bounds, model.value)
+                head += counts[:states * (states + 1)]
                 emitted = counts[states * (states + 1):].reshape(states, -1)
                 uses = emitted if uses is None else uses + emitted
         if uses is None:
@@ -214,7 +219,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, ends: int, states: int, pass
             emitted = np.zeros((states, -(-size // SYMBOL_RANGE) * SYMBOL_RANGE))
             for row in uses:
                 if row["range"] < 0:
-                    latest[part, :states * (states + 1)] = np.frombuffer(row["uses"])[:-1]
+                    latest[part, :states * (states + 1)] = np.frombuffer(row["uses"])
                 else:
                     emitted[:, row["range"] * SYMBOL_RANGE:][:, :SYMBOL_RANGE] = np.frombuffer(row["uses"]).reshape(states, -1)
             latest[part, states * (states + 1):] = emitted[:, :size].ravel()
@@ -257,7 +262,7 @@ def _score(vocabulary, model):
 
 
 def score_texts(docs: DataFrame, training: Column, text_col: str = "text", states: int = 6,
-                passes: int = 4) -> DataFrame:
+                passes: int = 5) -> DataFrame:
     """Train on the rows where ``training`` holds and score every row.
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (tokens found in

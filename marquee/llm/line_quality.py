@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.texts import (TextBlock, byte_set, lists, map_blocks, mix, range_hashes, repeats,
+from marquee.llm.texts import (SMALL_BLOCK, TextBlock, byte_set, lists, map_blocks, mix, range_hashes, repeats,
                                small_enough, sums_by_text, true_runs)
 from marquee.session import job_dir
 from marquee.sources.files import read_table
@@ -72,7 +72,7 @@ def frequent_lines(docs: DataFrame, text_col: str, host_col: str, max_share: flo
     spark, path = docs.sparkSession, job_dir(docs.sparkSession, "line_sketches")
     host = F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host")
     (map_blocks(docs.select(host, F.col(text_col).alias("text")), "text",
-                "whole bigint, lines array<struct<line: bigint, sketch: bigint>>", _line_sketches)
+                "whole bigint, lines array<struct<line: bigint, sketch: bigint>>", _line_sketches, SMALL_BLOCK)
         .drop("text").where(F.size("lines") > 0).withColumn("row", F.monotonically_increasing_id())
         .write.parquet(f"{path}/rows"))
     rows = spark.read.parquet(f"{path}/rows")
@@ -148,7 +148,7 @@ def judge_lines(docs: DataFrame, text_col: str = "text", host_col: str = "source
     judged = map_blocks(
         docs.join(F.broadcast(hosts) if (size or 0) <= broadcast_bytes else hosts,
                   host == F.col("_host"), "left").drop("_host"),
-        text_col, MEASURES, _measure).drop("_frequent")
+        text_col, MEASURES, _measure, SMALL_BLOCK).drop("_frequent")
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
     left = F.col("n_words") - F.col("n_frequent_words")

@@ -51,94 +51,105 @@ def _pieces(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class _Walks:
-    """Pieces from the longest to the shortest, and the chances to get through each from state to state.
+    """Pieces from the longest to the shortest, walked from all states at once.
 
     ``place[first[d]:first[d + 1]]`` are the pieces of sequence ``d``; ``opening`` tells its first.
-    ``logs`` is the log10 of what each matrix in ``walk`` was divided by.
+    The symbols stand by step: step ``t`` of the first pieces is ``edge[t]:edge[t + 1]`` in ``at``
+    (places in the input) and in ``seen`` (the chance of the symbol in each state). ``walk[a, b]``
+    holds the chances to get through each piece from state ``a`` to ``b``; ``logs`` is the log10
+    of what they were divided by.
     """
 
-    begin: np.ndarray
-    size: np.ndarray
     opening: np.ndarray
     place: np.ndarray
     first: np.ndarray
+    edge: np.ndarray
+    at: np.ndarray
+    seen: np.ndarray
     walk: np.ndarray
     logs: np.ndarray
 
+    def step(self, t: int) -> np.ndarray:
+        """The chance of each piece's symbol at step ``t``, by state."""
+        return self.seen[:, self.edge[t]:self.edge[t + 1]]
 
-def _walk(seen: np.ndarray, bounds: np.ndarray, model: Model) -> _Walks:
-    """Walk every piece from all states at once."""
+
+def _walk(symbols: np.ndarray, bounds: np.ndarray, model: Model, emit: np.ndarray) -> _Walks:
     states, n = len(model.start), len(bounds) - 1
     start, length, owner = _pieces(bounds)
     order = np.argsort(-length, kind="stable")
     begin, size = start[order], length[order]
     opening = begin == bounds[owner[order]]
-    walk, logs = np.zeros((len(start), states, states)), np.zeros(len(start))
-    for t in range(int(size.max(initial=0))):
-        m = int(np.searchsorted(-size, -t, "left"))
+    alive = np.searchsorted(-size, -np.arange(int(size.max(initial=0))), "left")
+    edge = np.append(0, np.cumsum(alive)).astype(np.int64)
+    at = np.repeat(np.arange(len(alive)), alive) + begin[np.arange(edge[-1]) - np.repeat(edge[:-1], alive)]
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    w = _Walks(opening, place, np.searchsorted(owner, np.arange(n + 1)), edge, at, emit[:, symbols[at]],
+               np.zeros((states, states, len(start)), emit.dtype), np.zeros(len(start)))
+    move = model.move.astype(emit.dtype)
+    for t, m in enumerate(alive):
         if t:
-            step = (walk[:m].reshape(-1, states) @ model.move).reshape(m, states, states)
+            step = np.matmul(move.T, w.walk[:, :, :m])
         else:
-            step = np.where(opening[:m, None, None], model.start, model.move)
-        walk[:m] = step * seen[begin[:m] + t][:, None, :]
+            step = np.where(opening, model.start[None, :, None], model.move[:, :, None])
+        np.multiply(step, w.step(t), out=w.walk[:, :, :m], casting="same_kind")
         if t % 8 == 7:
-            top = walk[:m].max(axis=(1, 2))
-            walk[:m] /= top[:, None, None]
-            logs[:m] += np.log10(top)
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return _Walks(begin, size, opening, place, np.searchsorted(owner, np.arange(n + 1)), walk, logs)
+            top = w.walk[:, :, :m].max(axis=(0, 1))
+            w.walk[:, :, :m] /= top
+            w.logs[:m] += np.log10(top)
+    return w
 
 
-def training_step(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> tuple[np.ndarray, float]:
-    """Expected uses of each start, move and emission, flattened, and the log10 probability of all sequences.
+def expected_counts(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np.ndarray:
+    """Expected uses of each start, move and emission, flattened: one Baum-Welch step.
 
-    Sequences are walked in pieces, each with what the ones before and after it tell of its states.
+    Sequences are walked in pieces, each with what the ones before and after it
+    tell of its states. Single precision is enough for counts, since only the
+    ratios of a symbol's chances matter.
     """
     states = len(model.start)
-    seen, posterior = model.emit.T[symbols], np.empty((len(symbols), states))
-    w = _walk(seen, bounds, model)
-    start, count = w.begin, np.diff(w.first)
-    before, after = np.full((len(start), states), 1 / states), np.ones((len(start), states))
+    w = _walk(symbols, bounds, model, (model.emit / model.emit.max(axis=0)).astype(np.float32))
+    n, count = len(w.place), np.diff(w.first)
+    before, after = np.full((states, n), 1 / states, np.float32), np.ones((states, n), np.float32)
     for j in range(int(count.max(initial=0))):
         use = w.first[:-1][count > j] + j
         piece = w.place[use]
-        reached = np.einsum("ds,dst->dt", before[piece], w.walk[piece])
+        reached = np.einsum("sd,std->td", before[:, piece], w.walk[:, :, piece])
         more = count[count > j] > j + 1
-        before[w.place[use[more] + 1]] = (reached / reached.sum(axis=1, keepdims=True))[more]
+        before[:, w.place[use[more] + 1]] = (reached / reached.sum(axis=0))[:, more]
     for j in range(int(count.max(initial=0)) - 1, 0, -1):
         use = w.first[:-1][count > j] + j
         piece = w.place[use]
-        left = np.einsum("dst,dt->ds", w.walk[piece], after[piece])
-        after[w.place[use - 1]] = left / (left * before[piece]).sum(axis=1, keepdims=True)
-
-    alive = [int(np.searchsorted(-w.size, -t, "left")) for t in range(int(w.size.max(initial=0)))]
-    ahead, scale = [], []
-    for t, m in enumerate(alive):
-        reached = ahead[-1][:m] @ model.move if t else np.where(w.opening[:, None], model.start, before @ model.move)
-        now = reached * seen[start[:m] + t]
-        total = now.sum(axis=1, keepdims=True)
-        ahead.append(now / total)
-        scale.append(total)
+        left = np.einsum("std,td->sd", w.walk[:, :, piece], after[:, piece])
+        after[:, w.place[use - 1]] = left / (left * before[:, piece]).sum(axis=0)
+
+    move = model.move.astype(np.float32)
+    ahead, scale, start = np.empty_like(w.seen), [], model.start.astype(np.float32)[:, None]
+    last = before
+    for t in range(len(w.edge) - 1):
+        low, high = w.edge[t], w.edge[t + 1]
+        reached = move.T @ last[:, :high - low]
+        if not t:
+            reached = np.where(w.opening, start, reached)
+        reached *= w.step(t)
+        scale.append(reached.sum(axis=0))
+        last = np.divide(reached, scale[-1], out=ahead[:, low:high])
     moves, back = np.zeros((states, states)), after
-    for t in range(len(alive) - 1, -1, -1):
-        m = alive[t]
-        both = ahead[t] * back[:m]
-        posterior[start[:m] + t] = both / both.sum(axis=1, keepdims=True)
-        later = seen[start[:m] + t] * back[:m] / scale[t]
+    for t in range(len(w.edge) - 2, -1, -1):
+        low, high = w.edge[t], w.edge[t + 1]
+        later = w.step(t) * back[:, :high - low]
+        later /= scale[t]
+        ahead[:, low:high] *= back[:, :high - low]
         if t:
-            moves += ahead[t - 1][:m].T @ later
-            back[:m] = later @ model.move.T
+            moves += ahead[:, w.edge[t - 1]:w.edge[t - 1] + high - low] @ later.T
+            back[:, :high - low] = move @ later
         else:
-            moves += before[~w.opening].T @ later[~w.opening]
-    emitted = [np.bincount(symbols, posterior[:, s], model.emit.shape[1]) for s in range(states)]
-    counts = np.concatenate([posterior[start[w.opening]].sum(axis=0), (moves * model.move).ravel(), *emitted])
-    return counts, float(sum(np.log10(x).sum() for x in scale))
-
-
-def expected_counts(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np.ndarray:
-    """Expected uses of each start, move and emission: one Baum-Welch step, flattened."""
-    return training_step(symbols, bounds, model)[0]
+            moves += before[:, ~w.opening] @ later[:, ~w.opening].T
+    # What was ahead is now the chance of each state, given the whole sequence.
+    ahead /= ahead.sum(axis=0)
+    emitted = [np.bincount(symbols[w.at], ahead[s], model.emit.shape[1]) for s in range(states)]
+    return np.concatenate([ahead[:, :n][:, w.opening].sum(axis=1), (moves * model.move).ravel(), *emitted])
 
 
 def log10_likelihood(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np.ndarray:
@@ -148,13 +159,13 @@ def log10_likelihood(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> n
     sequence's matrices are then applied one after another.
     """
     n = len(bounds) - 1
-    w = _walk(model.emit.T[symbols], bounds, model)
-    total, vector = np.zeros(n), np.eye(1, len(model.start)).repeat(n, axis=0)
+    w = _walk(symbols, bounds, model, model.emit)
+    total, vector = np.zeros(n), np.eye(len(model.start), 1).repeat(n, axis=1)
     for j in range(int(np.diff(w.first).max(initial=0))):
         use = np.flatnonzero(np.diff(w.first) > j)
         piece = w.place[w.first[use] + j]
-        reached = np.einsum("ds,dst->dt", vector[use], w.walk[piece])
-        norm = reached.sum(axis=1)
-        vector[use] = reached / norm[:, None]
+        reached = np.einsum("sd,std->td", vector[:, use], w.walk[:, :, piece])
+        norm = reached.sum(axis=0)
+        vector[:, use] = reached / norm
         total[use] += np.log10(norm) + w.logs[piece]
     return total

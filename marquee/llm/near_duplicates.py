@@ -21,15 +21,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.texts import (TextBlock, blocks, gather_ranges, map_blocks, mix, ship_package,
+from marquee.llm.texts import (SMALL_BLOCK, TextBlock, blocks, gather_ranges, give_back_memory, map_blocks, mix, ship_package,
                                small_enough)
 from marquee.session import job_dir
 from marquee.sources.files import read_table
 
 #: Largest set size of each level; sets that are at least two thirds alike are at most one level apart.
 LEVELS = np.unique(np.ceil(6 * 1.5 ** np.arange(60)).astype(np.int64))
-#: Sets of a group that one task takes at a time.
-PART = 4096
+#: Items of a part of a group; a task compares two parts at a time.
+PART = 1 << 19
 
 
 def shingle_sets(block: TextBlock, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +110,7 @@ def _keyed_sets(k: int, percent: int):
     """Rows of segment key and set id; sets that agree within a block are linked there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, block in blocks(batch.column(0)):
+            for _, _, block in blocks(batch.column(0), SMALL_BLOCK):
                 hashes, bounds = shingle_sets(block, k)
                 keys, owner = segment_keys(hashes, bounds, percent)
                 ids = set_ids(hashes, bounds)[owner]
@@ -125,6 +125,7 @@ def _keyed_sets(k: int, percent: int):
                     [pa.array(np.concatenate([keys[first], link, link]).view(np.int64)),
                      pa.array(np.concatenate([ids[first], pairs[0], pairs[1]]))],
                     ["key", "set_id"])
+        give_back_memory()
     return run
 
 
@@ -137,16 +138,20 @@ def candidate_groups(texts: DataFrame, k: int, percent: int) -> DataFrame:
 
 
 def _distinct_sets(k: int):
-    """Set id and text of each set, once a task."""
+    """The id, size and items of each set, once a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for first, last, block in blocks(batch.column(0)):
-                ids = set_ids(*shingle_sets(block, k))
+            for _, _, block in blocks(batch.column(0), SMALL_BLOCK):
+                hashes, bounds = shingle_sets(block, k)
+                ids = set_ids(hashes, bounds)
                 new = [i for i, x in enumerate(ids.tolist()) if not (x in seen or seen.add(x))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[new]), batch.column(0).slice(first, last - first).take(pa.array(new, pa.int64()))],
-                    ["set_id", "text"])
+                    [pa.array(ids[new]), pa.array(np.diff(bounds)[new]),
+                     pa.array([hashes[bounds[i]:bounds[i + 1]].tobytes() for i in new], pa.binary())],
+                    ["set_id", "size", "items"])
+        seen.clear()
+        give_back_memory()
     return run
 
 
@@ -159,12 +164,17 @@ def _rarest_first(sets: list[np.ndarray]) -> list[np.ndarray]:
 
 
 class PrefixTree:
-    """Ordered sets stored by common prefixes; finds links until all similar sets are connected."""
+    """Ordered sets stored by common prefixes; finds links until all similar sets are connected.
+
+    With ``stored``, only so many of the first sets are in the tree, and only
+    the others are compared with them.
+    """
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
+    def __init__(self, sets: list[np.ndarray], percent: int, stored: int | None = None):
         self.sets, self.percent = _rarest_first(sets), percent
         self.parent = list(range(len(sets)))
-        order = sorted(range(len(sets)), key=lambda i: self.sets[i].astype(">u8").tobytes())
+        self.asking = range(stored or 0, len(sets))
+        order = sorted(range(stored or len(sets)), key=lambda i: self.sets[i].astype(">u8").tobytes())
         self.root = self._node(order, 0)
 
     def _node(self, order: list[int], depth: int) -> dict:
@@ -230,7 +240,8 @@ class PrefixTree:
 
     def links(self) -> Iterator[tuple[int, int]]:
         """Pairs of similar sets that connect all sets reachable by such pairs."""
-        for x, items in enumerate(self.sets):
+        for x in self.asking:
+            items = self.sets[x]
             trail, numbers = [], items.tolist()
             todo = [(self.root, 0)]
             while todo:
@@ -262,15 +273,18 @@ class PrefixTree:
                                               for b in node["branches"]))
 
 
-def _join_groups(k: int, percent: int):
+def _join_parts(percent: int):
+    """Links within a part, or between two parts, of a group."""
     def links(table: pa.Table) -> pa.Table:
-        ids = table.column("set_id").to_numpy()
-        sets = []
-        for chunk in table.column("text").chunks:
-            for _, _, block in blocks(chunk):
-                hashes, bounds = shingle_sets(block, k)
-                sets.extend(hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
-        found = np.array(list(PrefixTree(sets, percent).links()), np.int64).reshape(-1, 2)
+        order = np.argsort(table.column("part").to_numpy(), kind="stable")
+        parts, ids = table.column("part").to_numpy()[order], table.column("set_id").to_numpy()[order]
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("items").take(pa.array(order))]
+        stored = int(np.count_nonzero(parts == parts[0]))
+        tree = PrefixTree(sets, percent, stored if stored < len(sets) else None)
+        found = np.array(list(tree.links()), np.int64).reshape(-1, 2)
+        if len(sets) > 1000:
+            del tree, sets
+            give_back_memory()
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
     return links
 
@@ -278,20 +292,22 @@ def _join_groups(k: int, percent: int):
 def similar_sets(texts: DataFrame, k: int, percent: int) -> DataFrame:
     """Label each set that has similar ones with the set that stands for all it is linked with.
 
-    A group is taken by one task, or, beyond ``PART`` sets, part against part.
+    A group is cut into parts of about ``PART`` items. A task looks for links
+    within one part or between two, so it holds two parts at most.
     """
-    spark = texts.sparkSession
-    groups = candidate_groups(texts, k, percent)
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    found = texts.mapInArrow(_distinct_sets(k), "set_id bigint, text string")
-    members = (found.join(small_enough(groups.withColumnRenamed("node", "set_id"), 16), "set_id")
-                    .dropDuplicates(["set_id"]).join(sizes, "root")
-                    .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")))
+    spark, path = texts.sparkSession, job_dir(texts.sparkSession, "grouped_sets")
+    groups = candidate_groups(texts, k, percent).withColumnRenamed("node", "set_id")
+    found = texts.mapInArrow(_distinct_sets(k), "set_id bigint, size bigint, items binary")
+    (found.join(small_enough(groups, 16), "set_id").dropDuplicates(["set_id"])
+          .write.parquet(f"{path}/sets"))
+    members = spark.read.parquet(f"{path}/sets")
+    sizes = members.groupBy("root").agg(F.ceil(F.sum("size") / PART).cast("int").alias("parts"))
+    members = members.join(sizes, "root").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    dealt = members.select("root", "set_id", "text", "part", other)
-    dealt = dealt.select("root", "set_id", "text", F.least("part", "other").alias("p"),
+    dealt = members.select("root", "set_id", "items", "part", other)
+    dealt = dealt.select("root", "set_id", "items", "part", F.least("part", "other").alias("p"),
                          F.greatest("part", "other").alias("q"))
-    links = dealt.groupBy("root", "p", "q").applyInArrow(_join_groups(k, percent), "a bigint, b bigint")
+    links = dealt.groupBy("root", "p", "q").applyInArrow(_join_parts(percent), "a bigint, b bigint")
     return connected_components(links)
 
 
@@ -318,7 +334,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return [pa.array(np.diff(bounds)), pa.array(set_ids(hashes, bounds))]
 
     path = job_dir(spark, "shingle_sets")
-    map_blocks(source, "text", "n_shingles bigint, set_id bigint", measure).drop("text").write.parquet(path)
+    map_blocks(source, "text", "n_shingles bigint, set_id bigint", measure, SMALL_BLOCK).drop("text").write.parquet(path)
     sets = spark.read.parquet(path)
     first = (sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("first_id"))
                  .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -9,6 +9,7 @@ cells of a table are aligned in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -35,6 +36,8 @@ ENDS = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "td
 ENDS = {tag: (frozenset(ended.split()), frozenset(limit.split())) for tag, (ended, limit) in ENDS.items()}
 PARAGRAPH = frozenset({"p"}), frozenset("button td th caption".split())
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
+#: First numbers of ordered lists; longer ones are ignored.
+LIST_START = re.compile(r"[0-9]{1,9}")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -44,7 +47,7 @@ class Canvas:
     def __init__(self) -> None:
         self.lines: list[str] = []
         self.line: list[str] = []
-        self.gap, self.indent, self.marker = 0, "", ""
+        self.gap, self.indent, self.marker = 0, 0, ""
 
     def write(self, text: str, as_is: bool = False) -> None:
         """Add text to the current line; white space shrinks to one space unless kept as it is."""
@@ -68,7 +71,7 @@ class Canvas:
             if self.lines:
                 self.lines.extend([""] * self.gap)
             self.gap = 0
-            self.lines.append((self.marker or self.indent) + text if text else "")
+            self.lines.append(" " * (self.indent - len(self.marker)) + self.marker + text if text else "")
             self.marker = ""
 
     def apart(self, lines: int) -> None:
@@ -97,6 +100,7 @@ class Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.count: Counter[str] = Counter()
         self.hidden_from: int | None = None
         self.canvases, self.tables = [Canvas()], []
         self.numbers: list[int | None] = []
@@ -116,6 +120,7 @@ class Page(HTMLParser):
                 canvas.end_line(keep_empty=tag == "br" and not canvas.line and bool(canvas.lines))
             return
         self.open.append(tag)
+        self.count[tag] += 1
         if self.hidden_from is not None:
             return
         seen = dict(attrs) if attrs else {}
@@ -131,18 +136,20 @@ class Page(HTMLParser):
         elif tag in ("td", "th") and self.tables:
             self.canvases.append(Canvas())
         elif tag in ("ul", "ol"):
-            start = seen.get("start") or "1"
-            self.numbers.append((int(start) if start.isdecimal() else 1) if tag == "ol" else None)
+            start = seen.get("start") or ""
+            self.numbers.append((int(start) if LIST_START.fullmatch(start) else 1) if tag == "ol" else None)
         elif tag == "li":
             number = self.numbers[-1] if self.numbers else None
             marker = "- " if number is None else f"{number}. "
             if number is not None:
                 self.numbers[-1] = number + 1
-            canvas.marker = canvas.indent + marker
-            canvas.indent += " " * len(marker)
+            canvas.marker = marker
+            canvas.indent += len(marker)
             self.numbers.append(len(marker))
 
     def _end_implied(self, ended: frozenset[str], limit: frozenset[str]) -> None:
+        if not any(self.count[tag] for tag in ended):
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at] in limit:
                 return
@@ -150,6 +157,8 @@ class Page(HTMLParser):
                 self._close(at)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.count[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at] == tag:
                 self._close(at)
@@ -161,6 +170,7 @@ class Page(HTMLParser):
         """Close the elements from place ``at`` of the open ones on, innermost first."""
         while len(self.open) > at:
             tag = self.open.pop()
+            self.count[tag] -= 1
             if self.hidden_from is not None:
                 if len(self.open) < self.hidden_from:
                     self.hidden_from = None
@@ -179,14 +189,14 @@ class Page(HTMLParser):
             elif tag in ("ul", "ol"):
                 self.numbers.pop()
             elif tag == "li":
-                canvas.indent = canvas.indent[:len(canvas.indent) - self.numbers.pop()]
+                canvas.indent -= self.numbers.pop()
                 canvas.marker = ""
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1] == "head" and SPACE.sub("", data):
             self._close(len(self.open) - 1)
         if self.hidden_from is None:
-            self.canvases[-1].write(data, as_is="pre" in self.open)
+            self.canvases[-1].write(data, as_is=self.count["pre"] > 0)
 
 
 def visible_text(html: str) -> str:

@@ -71,26 +71,43 @@ def index_vectors(words: np.ndarray) -> np.ndarray:
     return 2 * np.unpackbits(bits, axis=1).astype(np.int8) - 1
 
 
-def average_vectors(owner: np.ndarray, item: np.ndarray, vectors: np.ndarray, n: int) -> np.ndarray:
-    """The average of the vectors of each owner's items; owners are in order."""
-    total = np.zeros((n, vectors.shape[1]), np.float32)
+def add_vectors(total: np.ndarray, owner: np.ndarray, item: np.ndarray, vectors: np.ndarray) -> None:
+    """Add the vectors of each owner's items to its total; owners are in order."""
     for low in range(0, len(owner), STEP):
         part = owner[low:low + STEP]
         cut = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         total[part[cut]] += np.add.reduceat(vectors[item[low:low + STEP]].astype(np.float32), cut, axis=0)
+
+
+def average_vectors(owner: np.ndarray, item: np.ndarray, vectors: np.ndarray, n: int) -> np.ndarray:
+    """The average of the vectors of each owner's items; owners are in order."""
+    total = np.zeros((n, vectors.shape[1]), np.float32)
+    add_vectors(total, owner, item, vectors)
     return total / np.maximum(np.bincount(owner, minlength=n), 1).astype(np.float32)[:, None]
 
 
-def word_contexts(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words, and the average index vector of the words next to each."""
-    words, word = np.unique(hashes, return_inverse=True)
-    word = word.astype(np.int32)
+def neighbours(items: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every item that has one beside it in its text, in order, and that neighbour."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     left = np.flatnonzero(text[1:] == text[:-1])
-    owner, beside = np.concatenate([word[left], word[left + 1]]), np.concatenate([word[left + 1], word[left]])
+    owner, beside = np.concatenate([items[left], items[left + 1]]), np.concatenate([items[left + 1], items[left]])
     order = np.argsort(owner, kind="stable")
-    contexts = average_vectors(owner[order], beside[order], index_vectors(words), len(words))
-    return words, contexts.astype(np.float16)
+    return owner[order], beside[order]
+
+
+def word_contexts(texts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, and the average index vector of the words next to each.
+
+    ``texts`` has the word hashes and bounds of each block, which are taken one after another.
+    """
+    words = np.unique(np.concatenate([np.unique(hashes) for hashes, _ in texts]))
+    index, total, count = index_vectors(words), np.zeros((len(words), DIMENSIONS), np.float32), np.zeros(len(words), np.int64)
+    for hashes, bounds in texts:
+        owner, beside = neighbours(np.searchsorted(words, hashes).astype(np.int32), bounds)
+        add_vectors(total, owner, beside, index)
+        count += np.bincount(owner, minlength=len(words))
+    total /= np.maximum(count, 1).astype(np.float32)[:, None]
+    return words, total.astype(np.float16)
 
 
 def pool_words(hashes: np.ndarray, bounds: np.ndarray, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -112,17 +129,15 @@ def pool(forms: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> np.ndarr
     return np.concatenate([mean, np.log1p(size)[:, None] / 5], axis=1)
 
 
-def index_forms(forms: np.ndarray, bounds: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def index_forms(texts: list[tuple[np.ndarray, np.ndarray]], random: np.random.Generator) -> np.ndarray:
     """Random-indexing vectors: a form's own index vector plus the average of its neighbours'."""
     index = random.choice([-1.0, 0.0, 0.0, 0.0, 1.0], (FORMS, DIMENSIONS))
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    left = np.flatnonzero(text[1:] == text[:-1])
-    pairs = np.concatenate([forms[left] * FORMS + forms[left + 1],
-                            forms[left + 1] * FORMS + forms[left]])
-    pairs, count = np.unique(pairs, return_counts=True)
-    context = np.zeros((FORMS, DIMENSIONS))
-    np.add.at(context, pairs // FORMS, index[pairs % FORMS] * count[:, None])
-    total = np.bincount(pairs // FORMS, count, FORMS)
+    context, total = np.zeros((FORMS, DIMENSIONS)), np.zeros(FORMS)
+    for forms, bounds in texts:
+        owner, beside = neighbours(forms, bounds)
+        pairs, count = np.unique(owner * FORMS + beside, return_counts=True)
+        np.add.at(context, pairs // FORMS, index[pairs % FORMS] * count[:, None])
+        total += np.bincount(owner, minlength=FORMS)
     return index + context / np.maximum(total, 1)[:, None]
 
 
@@ -138,13 +153,12 @@ def fit_quality_model(sample: LabelledTexts | None, steps: int = 600, rate: floa
     if sample is None:
         return None
     random = np.random.default_rng(seed)
-    parts = [word_forms(block) for block in sample.blocks]
-    forms = np.concatenate([p[0] for p in parts])
-    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
-    vectors = index_forms(forms, bounds, random)
-    hashes = np.concatenate([block.words(lower=True).hash for block in sample.blocks])
-    words, contexts = word_contexts(hashes, bounds)
-    features = np.concatenate([pool_words(hashes, bounds, words, contexts), pool(forms, bounds, vectors)], axis=1)
+    forms = [word_forms(block) for block in sample.blocks]
+    vectors = index_forms(forms, random)
+    texts = [(found.hash, found.bounds) for found in (block.words(lower=True) for block in sample.blocks)]
+    words, contexts = word_contexts(texts)
+    features = np.concatenate([np.concatenate([pool_words(*text, words, contexts), pool(*form, vectors)], axis=1)
+                               for text, form in zip(texts, forms)])
     centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
     features = (features - centre) / spread
     labels, aside = sample.labels, random.random(len(sample.labels)) < 0.2

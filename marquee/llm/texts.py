@@ -9,6 +9,7 @@ bounds a task's memory.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2 << 20
+#: For operators that take much memory for each byte of text.
+SMALL_BLOCK = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -178,13 +181,22 @@ def ship_package() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__.rpartition(".")[0]])
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, since Python workers live on, idle, after a task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_blocks(rows: DataFrame, text_col: str, schema: str,
-               compute: Callable[[TextBlock, pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+               compute: Callable[[TextBlock, pa.RecordBatch], list[pa.Array]],
+               limit: int = BLOCK_BYTES) -> DataFrame:
     """Keep every row and column and add the columns that ``compute`` makes of each block of texts.
 
     ``compute`` gets a block and its rows and returns one array for each field
     of ``schema``. New columns replace older ones of the same name, which
-    ``compute`` still sees.
+    ``compute`` still sees. ``limit`` is the size of a block in bytes.
     """
     ship_package()
     added = StructType.fromDDL(schema)
@@ -194,11 +206,15 @@ def map_blocks(rows: DataFrame, text_col: str, schema: str,
     names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nonlocal compute
         for batch in batches:
-            for first, last, block in blocks(batch.column(column)):
+            for first, last, block in blocks(batch.column(column), limit):
                 part = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(i) for i in kept), *compute(block, part)], names)
+        # A worker keeps the function until its next task, and what it has loaded with it.
+        compute = None
+        give_back_memory()
 
     return rows.mapInArrow(run, StructType(fields))
 

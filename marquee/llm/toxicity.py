@@ -28,6 +28,8 @@ DIMENSIONS = 8
 PASSAGE = 4
 #: How much a text follows its most toxic passages: 0 gives their mean, more comes near their maximum.
 SHARPNESS = 8
+#: An n-gram counts if it is in one of so many texts at least.
+TEXTS_PER_COMMON = 375
 
 
 @dataclass
@@ -80,36 +82,41 @@ def pool(odds: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_subword_model(sample: LabelledTexts | None, steps: int = 60, rate: float = 0.02,
-                      decay: float = 0.006, min_texts: int = 8, seed: int = 7) -> SubwordModel:
+                      decay: float = 0.006, seed: int = 7) -> SubwordModel:
     """Fit embeddings and softmax together by gradient steps over the whole sample.
 
-    Both labels weigh the same in fitting; the bias is then set half way to the
-    true share of label 1, so that rare toxic texts still reach one half.
-    N-grams of fewer than ``min_texts`` texts count for nothing. Without a
-    sample every text scores one half.
+    Both labels weigh the same, so a rare toxic text still reaches one half.
+    N-grams that are in less than one of ``TEXTS_PER_COMMON`` texts count for
+    nothing. Without a sample every text scores one half.
     """
     if sample is None:
         return SubwordModel(np.zeros(BUCKETS), 0.0)
-    passages, buckets, weights, counts = [], [], [], [np.zeros(1, np.int64)]
-    texts, first = np.zeros(BUCKETS, np.int64), 0
+    texts, counts = np.zeros(BUCKETS, np.int64), [np.zeros(1, np.int64)]
     for block in sample.blocks:
         own, found, bounds = subwords(block)
-        pair, count = np.unique(own * BUCKETS + found, return_counts=True)
-        own, found = pair // BUCKETS, pair % BUCKETS
         owner = np.repeat(np.arange(len(block)), np.diff(bounds))
         texts += np.bincount(np.unique(owner[own] * BUCKETS + found) % BUCKETS, minlength=BUCKETS)
-        size = np.bincount(own, count, bounds[-1])
-        passages.append((own + first).astype(np.int32))
-        buckets.append(found.astype(np.int32))
-        weights.append((PASSAGE * count / size[own]).astype(np.float32))
         counts.append(np.diff(bounds))
-        first += bounds[-1]
-    passage, bucket, weight = (np.concatenate(x) for x in (passages, buckets, weights))
-    bounds, common = np.cumsum(np.concatenate(counts)), np.flatnonzero(texts >= min_texts)
+    common = np.flatnonzero(texts >= len(sample.labels) / TEXTS_PER_COMMON)
     number = np.full(BUCKETS, -1, np.int32)
     number[common] = np.arange(len(common))
-    known = number[bucket] >= 0
-    passage, bucket, weight = passage[known], number[bucket[known]], weight[known]
+    # The n-grams are cut out a second time, so that only the common ones are ever held.
+    passages, buckets, weights, first = [], [], [], 0
+    for block in sample.blocks:
+        own, found, bounds = subwords(block)
+        size = np.bincount(own, minlength=bounds[-1])
+        known = number[found] >= 0
+        pair, count = np.unique(own[known] * BUCKETS + found[known], return_counts=True)
+        own, found = pair // BUCKETS, pair % BUCKETS
+        passages.append((own + first).astype(np.int32))
+        buckets.append(number[found])
+        weights.append((PASSAGE * count / size[own]).astype(np.float32))
+        first += bounds[-1]
+    bounds, parts = np.cumsum(np.concatenate(counts)), []
+    for pieces in (passages, buckets, weights):
+        parts.append(np.concatenate(pieces))
+        pieces.clear()
+    passage, bucket, weight = parts
 
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.001, (len(common), DIMENSIONS))
@@ -127,7 +134,7 @@ def fit_subword_model(sample: LabelledTexts | None, steps: int = 60, rate: float
                    np.array([error.sum()])])
     slopes = np.zeros(BUCKETS)
     slopes[common] = PASSAGE * (embeddings @ (softmax[:, 1] - softmax[:, 0]))
-    return SubwordModel(slopes, float(bias[0] + 0.5 * np.log(sample.share / (1 - sample.share))))
+    return SubwordModel(slopes, float(bias[0]))
 
 
 def score_texts(block: TextBlock, model: SubwordModel) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 import random
@@ -72,7 +73,7 @@ def groups(texts: dict[int, str | None], k: int, percent: int) -> dict[int, tupl
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
-@pytest.mark.parametrize(("k", "percent", "part"), [(4, 85, 4096), (5, 80, 4096), (2, 70, 3)])
+@pytest.mark.parametrize(("k", "percent", "part"), [(4, 85, 1 << 19), (5, 80, 1 << 19), (2, 70, 120)])
 def test_near_duplicates(spark, odd_texts, monkeypatch, k, percent, part):
     monkeypatch.setattr("marquee.llm.near_duplicates.PART", part)
     rng, texts = random.Random(5), list(odd_texts)
@@ -103,6 +104,14 @@ def test_prefix_tree_of_near_copies_and_unrelated_sets_with_a_common_passage(per
                 sets.append(np.unique(np.concatenate([common, copy])).astype(np.uint64))
         alike = {(a, b) for a, b in itertools.permutations(range(len(sets)), 2)
                  if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))}
+        half = len(sets) // 2
+        across = [(a, b) for a, b in alike if a < half <= b]
+        links = set(PrefixTree(sets, percent, half).links())
+        assert links <= alike and all(a >= half > b for a, b in links)
+        label = list(range(len(sets)))
+        for a, b in links:
+            label = [label[a] if x == label[b] else x for x in label]
+        assert all(label[a] == label[b] for a, b in across)
         links = set(PrefixTree(sets, percent).links())
         assert links <= alike
         label = list(range(len(sets)))
@@ -224,3 +233,23 @@ def test_quality_depends_on_vocabulary():
              for y in labels.tolist()]
     model = fit_quality_model(LabelledTexts([TextBlock.of(texts[:1000])], labels[:1000].astype(float), 0.5))
     assert np.mean((score_block(TextBlock.of(texts[1000:]), model) >= 0.5) == labels[1000:]) > 0.9
+
+
+def test_repeated_text_report_at_its_full_length(spark, tmp_path):
+    shared, near = prose(1, 80), prose(2, 80)
+    texts = [None, "", shared, "x" + shared, prose(3, 90) + near[:399] + prose(4, 20), near[:399], near[:400] + "é" + prose(5, 70),
+             "ü" + near[:400], "ab" * 300, prose(6, 500)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    data, places = [(t or "").encode() for t in texts], {}
+    for d, text in enumerate(data):
+        for i in range(len(text) - 399):
+            places.setdefault(text[i:i + 400], []).append((d, i))
+    removed = [bytearray(len(text)) for text in data]
+    for d, i in (p for found in places.values() if len(found) > 1 for p in found):
+        removed[d][i:i + 400] = b"\1" * 400
+    expected = [(d, len(text), sum(gone), len(re.findall(b"\1+", gone)),
+                 hashlib.sha256(bytes(b for b, g in zip(text, gone) if not g)).hexdigest())
+                for d, (text, gone) in enumerate(zip(data, removed))]
+    report = repeated_text.repeated_text_report(spark, str(tmp_path))
+    assert sorted(report.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()) == expected
+    assert sum(e[2] > 0 for e in expected) == 5

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -147,3 +148,11 @@ def test_urls(spark):
         name, verdict = max(fits)[1:] if fits else (None, "block" if "free-bets" in host else "allow")
         assert (row.host, row.path, row.rule, row.verdict) == (lower(host), path, name, verdict)
     assert judge_urls(frame.limit(0)).count() == 0
+
+
+def test_pages_with_endless_numbers_and_nesting_take_no_time():
+    began = time.perf_counter()
+    assert visible_text("<ol start=" + "9" * 5000 + "><li>a</ol>") == "1. a"
+    assert visible_text("<ul><li>" * 50_000 + "x").endswith("- x")
+    assert visible_text("<div><i>" * 20_000 + "</b></p>" * 20_000 + "x") == "x"
+    assert time.perf_counter() - began < 6
