@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.suffixes import SuffixArray
-from marquee.llm.texts import (TextBlock, blocks, byte_codes, join_frequent, map_blocks, member,
-                               range_hashes, ship_package, text_key, true_runs)
+from marquee.llm.texts import (SMALL_BLOCK, TextBlock, blocks, byte_codes, give_back_memory, join_frequent, map_blocks,
+                               member, range_hashes, ship_package, text_key, true_runs)
 from marquee.session import job_dir
 from marquee.sources.files import read_table
 
@@ -32,7 +32,8 @@ RUN = 16
 #: Stretches of one anchor in a shard, and bytes of stretches that a suffix array takes at a time.
 SHARD_STRETCHES = 1024
 SHARD_BYTES = 1 << 19
-STEP = 1 << 22
+#: Bytes of a text whose anchors are sought at a time.
+STEP = 1 << 19
 #: Keys that hold more than one row in this many are joined apart; there can be no more than this many.
 FREQUENT = 1000
 
@@ -70,7 +71,7 @@ def _stretches(length: int):
         seen: set[tuple[int, int]] = set()
         for batch in batches:
             keys = np.stack([batch.column(i).to_numpy() for i in (0, 1)])
-            for first, last, block in blocks(batch.column(2)):
+            for first, last, block in blocks(batch.column(2), SMALL_BLOCK):
                 own = keys[:, first:last]
                 new = np.array([not (k in seen or seen.add(k)) for k in zip(*own.tolist())])
                 start, count, anchor = anchors(block, length)
@@ -86,6 +87,7 @@ def _stretches(length: int):
                      pa.array((start - block.offsets[text]).astype(np.int32)),
                      pa.array(count.astype(np.int32))],
                     ["anchor", "content", "a", "b", "low", "n"])
+        give_back_memory()
     return run
 
 
@@ -100,6 +102,7 @@ def _cut_out(length: int):
                     pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("low", pa.int32()),
                                ("n", pa.int32()), ("shards", pa.int32()), ("bytes", pa.binary())])
                 ).drop_columns(["low"])
+        give_back_memory()
     return run
 
 
@@ -163,6 +166,8 @@ def _search_shards(length: int):
                 size, shard = size + len(row["bytes"]), here
         if held:
             yield pa.RecordBatch.from_pylist(list(_search_shard(held, length)), schema)
+            held.clear()
+        give_back_memory()
     return run
 
 
