@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
+from marquee.llm.scratch import Scratch
 from marquee.llm.texts import (SMALL_BLOCK, TextBlock, blocks, gather_ranges, give_back_memory, map_blocks, mix, ship_package,
                                small_enough)
 from marquee.session import job_dir
@@ -295,12 +296,10 @@ def similar_sets(texts: DataFrame, k: int, percent: int) -> DataFrame:
     A group is cut into parts of about ``PART`` items. A task looks for links
     within one part or between two, so it holds two parts at most.
     """
-    spark, path = texts.sparkSession, job_dir(texts.sparkSession, "grouped_sets")
+    tables = Scratch(texts.sparkSession, "grouped_sets")
     groups = candidate_groups(texts, k, percent).withColumnRenamed("node", "set_id")
     found = texts.mapInArrow(_distinct_sets(k), "set_id bigint, size bigint, items binary")
-    (found.join(small_enough(groups, 16), "set_id").dropDuplicates(["set_id"])
-          .write.parquet(f"{path}/sets"))
-    members = spark.read.parquet(f"{path}/sets")
+    members = tables.save(found.join(small_enough(groups, 16), "set_id").dropDuplicates(["set_id"]), "sets")
     sizes = members.groupBy("root").agg(F.ceil(F.sum("size") / PART).cast("int").alias("parts"))
     members = members.join(sizes, "root").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
@@ -308,7 +307,9 @@ def similar_sets(texts: DataFrame, k: int, percent: int) -> DataFrame:
     dealt = dealt.select("root", "set_id", "items", "part", F.least("part", "other").alias("p"),
                          F.greatest("part", "other").alias("q"))
     links = dealt.groupBy("root", "p", "q").applyInArrow(_join_parts(percent), "a bigint, b bigint")
-    return connected_components(links)
+    roots = connected_components(links)
+    tables.drop("sets")
+    return roots
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.scratch import Scratch
 from marquee.llm.suffixes import SuffixArray
 from marquee.llm.texts import (SMALL_BLOCK, TextBlock, blocks, byte_codes, give_back_memory, join_frequent, map_blocks,
                                member, range_hashes, ship_package, text_key, true_runs)
-from marquee.session import job_dir
 from marquee.sources.files import read_table
 
 LENGTH = 400
@@ -190,43 +190,39 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
 
     ``texts`` has the key columns ``a`` and ``b`` and ``text``.
     """
-    spark, path = texts.sparkSession, job_dir(texts.sparkSession, "repeated_text")
-    texts.mapInArrow(_stretches(length), "anchor bigint, content bigint, a bigint, b bigint, "
-                                         "low int, n int").write.parquet(f"{path}/stretches")
-    every = spark.read.parquet(f"{path}/stretches")
-    every.groupBy("anchor").count().where("count > 1").write.parquet(f"{path}/often")
-    often = spark.read.parquet(f"{path}/often")
-    join_frequent(every, often.select("anchor"), ["anchor"],
-                  often.where(F.col("count") * FREQUENT > every.count())).write.parquet(f"{path}/shared")
-    shared = spark.read.parquet(f"{path}/shared")
-
-    shared.groupBy("anchor", "content").agg(
+    tables = Scratch(texts.sparkSession, "repeated_text")
+    every = tables.save(texts.mapInArrow(_stretches(length), "anchor bigint, content bigint, a bigint, b bigint, "
+                                                             "low int, n int"), "stretches")
+    often = tables.save(every.groupBy("anchor").count().where("count > 1"), "often")
+    shared = tables.save(join_frequent(every, often.select("anchor"), ["anchor"],
+                                       often.where(F.col("count") * FREQUENT > every.count())), "shared")
+    tables.drop("stretches", "often")
+
+    different = tables.save(shared.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.first("a").alias("a"), F.first("b").alias("b"),
-        F.first("low").alias("low"), F.first("n").alias("n")).write.parquet(f"{path}/different")
-    different = spark.read.parquet(f"{path}/different")
+        F.first("low").alias("low"), F.first("n").alias("n")), "different")
     shards = (different.groupBy("anchor").agg(F.count("*").alias("different"))
                        .where("different > 1")
                        .withColumn("shards", F.ceil(F.col("different") / SHARD_STRETCHES).cast("int")))
     wanted = join_frequent(different, shards.drop("different"), ["anchor"],
                            shards.where(F.col("different") * FREQUENT > different.count()))
-    wanted = wanted.groupBy("a", "b").agg(
-        F.collect_list(F.struct("anchor", "content", "low", "n", "shards")).alias("wanted"))
-    wanted.write.parquet(f"{path}/wanted")
-    wanted = spark.read.parquet(f"{path}/wanted")
+    wanted = tables.save(wanted.groupBy("a", "b").agg(
+        F.collect_list(F.struct("anchor", "content", "low", "n", "shards")).alias("wanted")), "wanted")
     cut = (texts.join(wanted, ["a", "b"]).select("text", "wanted")
                 .mapInArrow(_cut_out(length), "anchor bigint, content bigint, n int, shards int, bytes binary")
                 .withColumn("shard", F.pmod("content", "shards")))
-    (cut.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
-        .mapInArrow(_search_shards(length), FOUND).write.parquet(f"{path}/found"))
-    found = spark.read.parquet(f"{path}/found")
+    found = tables.save(cut.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
+                           .mapInArrow(_search_shards(length), FOUND), "found")
+    tables.drop("wanted")
     merged = (found.where("shards > 1").select("anchor", "part", "strings", "contents", "places")
                    .groupBy("anchor", "part")
                    .applyInArrow(_merge, "anchor bigint, content bigint, first int, last int"))
     copied = different.where("copies > 1").select("anchor", "content", F.lit(0).alias("first"),
                                                   F.col("n").alias("last"))
-    (found.where("first is not null").select("anchor", "content", "first", "last")
-          .unionByName(merged).unionByName(copied)).write.parquet(f"{path}/ranges")
-    starts = join_frequent(shared, spark.read.parquet(f"{path}/ranges"), ["anchor", "content"],
+    ranges = tables.save(found.where("first is not null").select("anchor", "content", "first", "last")
+                              .unionByName(merged).unionByName(copied), "ranges")
+    tables.drop("found")
+    starts = join_frequent(shared, ranges, ["anchor", "content"],
                            different.where(F.col("copies") * FREQUENT > shared.count())).select(
         "a", "b", (F.col("low") + F.col("first")).alias("first"), (F.col("low") + F.col("last")).alias("last"))
     twice = texts.groupBy("a", "b").count().where("count > 1").select(
@@ -275,12 +271,10 @@ def remove_repeated_text(docs: DataFrame, text_col: str = "text", length: int =
     it is long enough. Columns named like an added column are replaced.
     """
     ship_package()
-    spark, path = docs.sparkSession, job_dir(docs.sparkSession, "repeated_starts")
     key = text_key(text_col)
     texts = docs.select(key["a"].alias("a"), key["b"].alias("b"),
                         F.coalesce(text_col, F.lit("")).alias("text"))
-    repeated_starts(texts, length).write.parquet(path)
-    starts = spark.read.parquet(path).toDF("_a", "_b", "_starts")
+    starts = Scratch(docs.sparkSession, "repeated_starts").save(repeated_starts(texts, length), "starts").toDF("_a", "_b", "_starts")
     joined = docs.join(starts, (key["a"] == F.col("_a")) & (key["b"] == F.col("_b")), "left")
     return map_blocks(joined.drop("_a", "_b"), text_col,
                       "removed_spans array<struct<start: int, end: int>>, kept_bytes binary",
