@@ -117,6 +117,24 @@ def visitor_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> Dat
     return group_visits(requests, gap)
 
 
+def page_requests(log: DataFrame) -> DataFrame:
+    """Requests of each movie's page, ``/films/<id>`` with or without a query: ``movie_id, n_requests``."""
+    page = F.substring_index("url", "?", 1)
+    number = F.regexp_extract(page, r"^/films/(-?[0-9]+)\z", 1).try_cast("bigint")
+    # Only the plain decimal form counts, so 07 is not 7.
+    pages = with_request_url(log.select("line")).select(page.alias("page"), number.alias("movie_id"))
+    return (pages.where(F.col("page") == F.concat(F.lit("/films/"), F.col("movie_id").cast("string")))
+                 .groupBy("movie_id").agg(F.count("*").alias("n_requests")))
+
+
+def movie_requests_and_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each movie's page was requested and how often the movie was rated, 0 if never."""
+    requests = page_requests(read_table(spark, data_dir, "access_log"))
+    ratings = count_by(read_table(spark, data_dir, "ratings").select("movie_id"), ["movie_id"], name="n_ratings")
+    return (read_table(spark, data_dir, "movies").select("movie_id", "title")
+            .join(requests, "movie_id", "left").join(ratings, "movie_id", "left").fillna(0, ["n_requests", "n_ratings"]))
+
+
 # Reference SQL over the tables registered under their own names. The pattern is
 # the combined log format; DuckDB's RE2 has no possessive or Unicode \s switches,
 # so it spells white space as [\s\x{0B}] and non-blanks as its complement.
@@ -162,3 +180,18 @@ SELECT {URL_OF_LINE_SQL} AS url,
             WHEN {_group(6)} IS NOT NULL THEN 'other' END AS status_class, count(*) AS n
 FROM access_log GROUP BY ALL
 """
+
+MOVIE_REQUESTS_AND_RATINGS_SQL = f"""
+WITH p AS (SELECT split_part({URL_OF_LINE_SQL}, '?', 1) AS page, count(*) AS n FROM access_log GROUP BY page),
+r AS (SELECT movie_id, count(*) AS n FROM ratings GROUP BY movie_id)
+SELECT m.movie_id, m.title, coalesce(p.n, 0) AS n_requests, coalesce(r.n, 0) AS n_ratings
+FROM movies m LEFT JOIN p ON p.page = '/films/' || m.movie_id LEFT JOIN r ON r.movie_id = m.movie_id
+"""
+
+#: Host, UTC seconds, status and size of each line that parses and has a real time.
+TIMED_REQUESTS_SQL = f"""
+WITH p AS (SELECT line, {_group(1)} AS host, {_group(4)} AS t, {_group(6)} AS status, {_group(7)} AS size FROM access_log)
+SELECT line, host, status, size, epoch(try_strptime(t[:20], '%d/%b/%Y:%H:%M:%S'))
+       - (CASE t[22] WHEN '-' THEN -1 ELSE 1 END) * (CAST(t[23:24] AS BIGINT) * 3600 + CAST(t[25:26] AS BIGINT) * 60) AS s
+FROM p WHERE regexp_full_match(t, '[0-9]{{2}}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{{4}}(:[0-9]{{2}}){{3}} [+-][0-9]{{4}}')
+"""

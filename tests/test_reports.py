@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.plans import keyed, loads, people, ratings, tastes, text, weblogs
+from marquee.plans import keyed, loads, opinions, people, ratings, tastes, text, weblogs
 from tests.conftest import assert_matches_sql, data_dirs
 
 ORACLES = [
@@ -46,6 +46,9 @@ ORACLES = [
     (ratings.movie_rating_bag_parts, ratings.MOVIE_RATING_BAG_PARTS_SQL),
     (loads.merge_rating_files, loads.MERGE_RATING_FILES_SQL),
     (weblogs.visitor_sessions, weblogs.VISITOR_SESSIONS_SQL),
+    (weblogs.movie_requests_and_ratings, weblogs.MOVIE_REQUESTS_AND_RATINGS_SQL),
+    (opinions.audit_ratings, opinions.AUDIT_RATINGS_SQL),
+    (opinions.ratings_in_context, opinions.RATINGS_IN_CONTEXT_SQL),
     (tastes.similar_titles, tastes.SIMILAR_TITLES_SQL),
     (tastes.top_titles_by_sector, tastes.TOP_TITLES_BY_SECTOR_SQL),
     (text.sentence_words, text.SENTENCE_WORDS_SQL),
