@@ -14,6 +14,7 @@ branch is linked with it already.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from marquee.sources.files import read_table
 LEVELS = np.unique(np.ceil(6 * 1.5 ** np.arange(60)).astype(np.int64))
 #: Items of a part of a group; a task compares two parts at a time.
 PART = 1 << 19
+#: Pairs that each part of a group is in at a time, as the first of the two.
+SHIFTS = 4
 
 
 def shingle_sets(block: TextBlock, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -274,13 +277,13 @@ class PrefixTree:
                                               for b in node["branches"]))
 
 
-def _join_parts(percent: int):
-    """Links within a part, or between two parts, of a group."""
+def _links_of_parts(percent: int):
+    """Links within a part, or from the sets of one part that ask to those of another."""
     def links(table: pa.Table) -> pa.Table:
-        order = np.argsort(table.column("part").to_numpy(), kind="stable")
-        parts, ids = table.column("part").to_numpy()[order], table.column("set_id").to_numpy()[order]
+        order = np.argsort(table.column("asks").to_numpy(), kind="stable")
+        asks, ids = table.column("asks").to_numpy()[order], table.column("set_id").to_numpy()[order]
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("items").take(pa.array(order))]
-        stored = int(np.count_nonzero(parts == parts[0]))
+        stored = int(np.count_nonzero(asks == 0))
         tree = PrefixTree(sets, percent, stored if stored < len(sets) else None)
         found = np.array(list(tree.links()), np.int64).reshape(-1, 2)
         if len(sets) > 1000:
@@ -290,25 +293,42 @@ def _join_parts(percent: int):
     return links
 
 
+def part_pairs(members: DataFrame, shifts: range) -> DataFrame:
+    """Deal out each part of a group with the parts that are ``shifts`` places after it.
+
+    So a set is copied at most twice for each shift, however many parts its group has.
+    """
+    shift = F.explode(F.filter(F.array(*(F.lit(s) for s in shifts)), lambda s: s <= F.floor(F.col("parts") / 2))).alias("shift")
+    dealt = members.select("root", "set_id", "items", "parts", "part", shift)
+    asks = F.explode(F.when(F.col("shift") > 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("asks")
+    return dealt.select("*", asks).select("root", "set_id", "items", "asks", "shift",
+                                          F.pmod(F.col("part") - F.col("shift") * F.col("asks"), F.col("parts")).alias("stored"))
+
+
 def similar_sets(texts: DataFrame, k: int, percent: int) -> DataFrame:
     """Label each set that has similar ones with the set that stands for all it is linked with.
 
     A group is cut into parts of about ``PART`` items. A task looks for links
-    within one part or between two, so it holds two parts at most.
+    within one part or between two, so it holds two parts at most. The pairs of
+    parts are dealt out in turns, so that the copies on disk stay in proportion to the sets.
     """
     tables = Scratch(texts.sparkSession, "grouped_sets")
     groups = candidate_groups(texts, k, percent).withColumnRenamed("node", "set_id")
     found = texts.mapInArrow(_distinct_sets(k), "set_id bigint, size bigint, items binary")
     members = tables.save(found.join(small_enough(groups, 16), "set_id").dropDuplicates(["set_id"]), "sets")
-    sizes = members.groupBy("root").agg(F.ceil(F.sum("size") / PART).cast("int").alias("parts"))
-    members = members.join(sizes, "root").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    dealt = members.select("root", "set_id", "items", "part", other)
-    dealt = dealt.select("root", "set_id", "items", "part", F.least("part", "other").alias("p"),
-                         F.greatest("part", "other").alias("q"))
-    links = dealt.groupBy("root", "p", "q").applyInArrow(_join_parts(percent), "a bigint, b bigint")
-    roots = connected_components(links)
-    tables.drop("sets")
+    wide = members.groupBy("root").agg(F.ceil(F.sum("size") / PART).cast("int").alias("parts")).where("parts > 1")
+    most = wide.agg(F.max("parts")).first()[0] or 1
+    members = (members.join(F.broadcast(wide), "root", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+                      .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")))
+    found, keys = [], ["root", "stored", "shift"]
+    for low in range(0, most // 2 + 1, SHIFTS):
+        pairs = part_pairs(members, range(low, low + SHIFTS))
+        # Dealt by pair of parts, since those of one group may be too many for one task.
+        links = pairs.repartition(*keys).groupBy(*keys).applyInArrow(_links_of_parts(percent), "a bigint, b bigint")
+        found.append(tables.save(links, f"links_{low}"))
+        tables.drop()
+    roots = connected_components(reduce(DataFrame.unionByName, found))
+    tables.drop(*tables.saved)
     return roots
 
 

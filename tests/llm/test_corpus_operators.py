@@ -16,7 +16,7 @@ from marquee.llm import repeated_text
 from marquee.llm.components import connected_components
 from marquee.llm.language_model import build_vocabulary, score_texts
 from marquee.llm.markov import PIECE, Model, expected_counts, log10_likelihood
-from marquee.llm.near_duplicates import PrefixTree, near_duplicate_groups
+from marquee.llm.near_duplicates import PrefixTree, near_duplicate_groups, part_pairs
 from marquee.llm.suffixes import SuffixArray
 from marquee.llm.text_quality import fit_quality_model, score_quality
 from marquee.llm.text_quality import score_texts as score_block
@@ -120,6 +120,20 @@ def test_prefix_tree_of_near_copies_and_unrelated_sets_with_a_common_passage(per
         assert all(label[a] == label[b] for a, b in alike)
 
 
+def test_parts_of_a_large_group_meet_in_turns_with_few_copies_at_a_time(spark):
+    members = spark.range(41).selectExpr("0L AS root", "id AS set_id", "binary('') AS items", "41 AS parts", "int(id) AS part")
+    met = set()
+    for low in range(0, 21, 4):
+        rows = part_pairs(members, range(low, low + 4)).collect()
+        assert len(rows) <= 41 * 8
+        cells = {}
+        for r in rows:
+            cells.setdefault((r.stored, r["shift"]), []).append(r.set_id)
+        assert all(len(c) <= 2 for c in cells.values())
+        met |= {frozenset(c) for c in cells.values()}
+    assert met == {frozenset((a, b)) for a in range(41) for b in range(41)}
+
+
 def test_near_duplicates_without_or_with_repeated_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (None, "")],
                                  "doc_id long, text string")
