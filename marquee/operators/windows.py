@@ -10,8 +10,22 @@ one key, however hot the key.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+from marquee.session import ship_by_value
+
+#: Keys whose windows are counted at a time.
+KEYS_AT_A_TIME = 1024
+#: Keys are told apart by the low half of a 64-bit score.
+LOW_HALF = (1 << 32) - 1
+
+ship_by_value(__name__)
 
 
 def pane_counts(events: DataFrame, key: str, ts: str, slide: int = 1) -> DataFrame:
@@ -88,3 +102,67 @@ def top_per_window(counts: DataFrame, window_col: str, key: str, k: int = 10) ->
     return (counts.withColumn("rank", F.row_number().over(w))
                   .filter(F.col("rank") <= k)
                   .select(window_col, "rank", key, "n"))
+
+
+def _best_of_blocks(length: int, k: int, key_type: pa.DataType):
+    """The ``k`` keys with the most rows in each window of a block of ``length`` window ends.
+
+    Rows hold a block, a key and the key's panes, in order of block and key. Only the best keys so far are
+    held. A score is a count with the key's place below it, so that the first key wins a tie.
+    """
+    def flush(block: int, best: np.ndarray, names: dict) -> pa.RecordBatch:
+        ordered = -np.sort(-best, axis=0)
+        end, rank = np.nonzero(ordered.T)
+        score = ordered[rank, end]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(block * length + end), pa.array((rank + 1).astype(np.int32)),
+             pa.array([names[x] for x in (score & LOW_HALF).tolist()], key_type), pa.array(score >> 32)],
+            ["end_pane", "rank", "key", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, best, names, left = None, None, {}, LOW_HALF
+        for batch in batches:
+            blocks, keys, panes = batch.column(0).to_numpy(), batch.column(1), batch.column(2)
+            bounds = np.concatenate([[0], np.cumsum(panes.value_lengths().to_numpy())])
+            pane, count = (panes.flatten().field(i).to_numpy() for i in (0, 1))
+            new = np.flatnonzero(np.diff(blocks)) + 1
+            cuts = np.unique(np.concatenate([new, np.arange(0, len(blocks), KEYS_AT_A_TIME), [len(blocks)]]))
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                if blocks[a] != block:
+                    if block is not None:
+                        yield flush(block, best, names)
+                    block, best, names, left = int(blocks[a]), np.zeros((k, length), np.int64), {}, LOW_HALF
+                own = slice(bounds[a], bounds[b])
+                owner, first = np.repeat(np.arange(b - a), np.diff(bounds[a:b + 1])), pane[own] + 1 - block * length
+                change = np.zeros((b - a, length + 1), np.int64)
+                np.add.at(change, (owner, np.maximum(first, 0)), count[own])
+                np.add.at(change, (owner, np.minimum(first + length, length)), -count[own])
+                counts = np.cumsum(change[:, :length], axis=1)
+                score = np.where(counts > 0, counts << 32 | (left - np.arange(b - a))[:, None], 0)
+                best = np.partition(np.concatenate([best, score]), b - a, axis=0)[b - a:]
+                names = {x: names[x] if x > left else keys[a + left - x].as_py()
+                         for x in np.unique(best[best > 0] & LOW_HALF).tolist()}
+                left -= b - a
+        if block is not None:
+            yield flush(block, best, names)
+    return run
+
+
+def top_of_sliding_windows(panes: DataFrame, key: str, size: int = 300, slide: int = 1, k: int = 10) -> DataFrame:
+    """``(window_end, rank, key, n)``: ranks 1..k of every window, as :func:`top_per_window` gives them.
+
+    ``panes`` is as for :func:`sliding_counts_from_panes`. Panes are brought
+    together by blocks of time, at most two for each, and the windows are
+    counted there, so a count never becomes a row unless it is among the best.
+    """
+    if size % slide:
+        raise ValueError("size must be a multiple of slide")
+    length, p = size // slide, F.col("pane")
+    blocks = F.array_distinct(F.array(F.floor((p + 1) / length), F.floor((p + length) / length)))
+    keyed = (panes.select(F.col(key).alias("key"), "pane", "c", F.explode(blocks).alias("block")).repartition("block")
+                  .groupBy("block", "key").agg(F.collect_list(F.struct("pane", "c")).alias("panes"))
+                  .sortWithinPartitions("block", F.col("key").asc_nulls_last()))
+    key_type = keyed.schema["key"].dataType
+    best = keyed.mapInArrow(_best_of_blocks(length, k, to_arrow_type(key_type)),
+                            f"end_pane bigint, rank int, key {key_type.simpleString()}, n bigint")
+    return best.select(F.timestamp_seconds(F.col("end_pane") * slide).alias("window_end"), "rank", F.col("key").alias(key), "n")

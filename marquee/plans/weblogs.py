@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.logs import log_field, parsed_log_columns, request_url
 from marquee.operators.aggregates import count_by
-from marquee.operators.windows import sliding_counts, top_per_window
+from marquee.operators.windows import pane_counts, sliding_counts, top_of_sliding_windows
 from marquee.sources.files import read_table
 
 
@@ -59,9 +59,8 @@ def sliding_url_counts_table(log: DataFrame, size: int = 300, slide: int = 1) ->
 
 def top_urls_table(log: DataFrame, size: int = 300, slide: int = 1, k: int = 10) -> DataFrame:
     """The ``k`` most requested URLs of each sliding window over a log table."""
-    counts = sliding_url_counts_table(log, size, slide)
-    return top_per_window(counts, "window_end", "url", k).select(
-        "window_end", F.col("rank").cast("int"), "url", "n")
+    urls = with_request_url(log.select("arrival_ts", "line"))
+    return top_of_sliding_windows(pane_counts(urls, "url", "arrival_ts", slide), "url", size, slide, k)
 
 
 def url_window_counts(spark: SparkSession, data_dir: str, size: int = 300,

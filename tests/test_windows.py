@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marquee.operators.windows import sliding_counts, top_per_window, tumbling_counts
+from marquee.operators.windows import (pane_counts, sliding_counts, top_of_sliding_windows, top_per_window,
+                                       tumbling_counts)
 from marquee.plans.weblogs import sliding_url_counts_table, with_request_url
 from tests.conftest import rows_of
 
@@ -67,3 +68,14 @@ def test_log_table_sliding_counts_match_builtin(spark, small_dir):
     assert mine.filter(F.col("n") <= 0).count() == 0
     ev = with_request_url(log).select(F.col("url").alias("key"), F.col("arrival_ts").alias("ts"))
     assert rows_of(mine) == rows_of(_builtin(ev, 60, 1).withColumnRenamed("key", "url"))
+
+
+def test_top_of_sliding_windows_shuffles_no_row_per_window(spark, monkeypatch):
+    monkeypatch.setattr("marquee.operators.windows.KEYS_AT_A_TIME", 3)
+    keys = ["b", "a", None, "é", "z", "\U0001F600", "\uffee", ""]
+    events = _events(spark, [(keys[i * i % 8 if i % 3 else i % 8], i * 7 % 900) for i in range(400)])
+    for size, slide, k in ((300, 1, 3), (60, 5, 20)):
+        best = top_of_sliding_windows(pane_counts(events, "key", "ts", slide), "key", size, slide, k)
+        assert rows_of(best) == rows_of(top_per_window(sliding_counts(events, "key", "ts", size, slide), "window_end", "key", k))
+        plan = best._jdf.queryExecution().optimizedPlan().toString()
+        assert "sequence(" not in plan and "Window" not in plan.replace("window_end", "")
