@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.aggregates import count_by, mean_of
-from marquee.operators.ordered import ordered_parts, preceding
 from marquee.session import ensure_database, job_dir
 from marquee.sources.catalog import replace_table
 from marquee.sources.files import read_table
 
 RATING = ["user_id", "movie_id", "rating", "rating_time"]
+#: Ratings of one movie or user beyond which they are spread over tasks.
+STRETCH = 1 << 21
 
 
 def find_faults(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
@@ -45,16 +46,29 @@ def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earlier_opinion(ratings: DataFrame, key: str, name: str) -> DataFrame:
-    """For each ``key`` and second with ratings: number and mean of the key's ratings before that second.
+    """Add to each rating the number and mean of its ``key``'s ratings before that second.
 
-    Ratings are added up by second first, and the seconds of one key are
-    spread over tasks, so a movie with very many ratings does not fill one.
+    A key with very many ratings is cut into stretches of time, so that it does
+    not fill a task; each stretch starts from the totals of the earlier ones.
     """
-    seconds = ratings.groupBy(key, "rating_time").agg(F.count("*").alias("rows"), F.sum("rating").alias("points"))
-    before = preceding(ordered_parts(seconds, [key], ["rating_time"]), [key], ["rating_time"],
-                       {f"{name}_n": F.col("rows"), f"{name}_total": F.col("points")}, F.sum, lambda a, b: a + b)
-    n = F.coalesce(f"{name}_n", F.lit(0).cast("bigint"))
-    return before.select(key, "rating_time", n.alias(f"{name}_n"), mean_of(F.col(f"{name}_total"), n).alias(f"{name}_avg"))
+    spark, path = ratings.sparkSession, job_dir(ratings.sparkSession, f"{key}_stretches")
+    many = ratings.groupBy(key).agg(F.count("*").alias("rows")).where(F.col("rows") > STRETCH).select(key)
+    steps = F.array(*(F.lit(i / 64) for i in range(1, 64)))
+    # Saved, since the borders must not change between two reads.
+    (ratings.join(F.broadcast(many), key, "left_semi").groupBy(key)
+            .agg(F.percentile_approx("rating_time", steps, F.lit(1000)).alias("_borders")).write.parquet(path))
+    stretch = F.coalesce(F.size(F.filter("_borders", lambda t: t < F.col("rating_time"))), F.lit(0))
+    rows = (ratings.join(F.broadcast(spark.read.parquet(path)), key, "left")
+                   .withColumn("_stretch", F.when(F.col("_borders").isNotNull(), stretch).otherwise(0)))
+    before = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.where("_borders IS NOT NULL").groupBy(key, "_stretch").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+                   .select(key, "_stretch", F.sum("n").over(before).alias("_n"), F.sum("total").over(before).alias("_total")))
+    earlier = Window.partitionBy(key, "_stretch").orderBy("rating_time").rangeBetween(Window.unboundedPreceding, -1)
+    found = (rows.drop("_borders").withColumns({"_own_n": F.count("*").over(earlier), "_own_total": F.sum("rating").over(earlier)})
+                 .join(F.broadcast(carried), [key, "_stretch"], "left"))
+    none = F.lit(0).cast("bigint")
+    n, total = F.col("_own_n") + F.coalesce("_n", none), F.coalesce("_own_total", none) + F.coalesce("_total", none)
+    return found.select(*ratings.columns, n.alias(f"{name}_n"), mean_of(total, n).alias(f"{name}_avg"))
 
 
 def with_earlier_opinion(ratings: DataFrame) -> DataFrame:
@@ -63,9 +77,7 @@ def with_earlier_opinion(ratings: DataFrame) -> DataFrame:
     Ratings without a movie, a value or a time are left out. Averages are NULL where nothing came before.
     """
     rows = ratings.select(RATING).where("movie_id IS NOT NULL AND rating IS NOT NULL AND rating_time IS NOT NULL")
-    return (rows.join(earlier_opinion(rows, "movie_id", "movie"), ["movie_id", "rating_time"])
-                .join(earlier_opinion(rows, "user_id", "user"), ["user_id", "rating_time"])
-                .select(*RATING, "movie_n", "movie_avg", "user_n", "user_avg"))
+    return earlier_opinion(earlier_opinion(rows, "movie_id", "movie"), "user_id", "user")
 
 
 def ratings_in_context(spark: SparkSession, data_dir: str) -> DataFrame:

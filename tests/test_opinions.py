@@ -23,6 +23,16 @@ def test_ratings_of_the_same_second_are_not_earlier(spark):
                               (2, 7, 1, 11, 3, 4.0, 1, 2.0), (2, 7, 2, 10, 0, None, 0, None)]
 
 
+def test_a_movie_or_user_with_very_many_ratings_is_cut_by_time(spark, monkeypatch):
+    rows = spark.createDataFrame([(i % 3, i % 2, i % 5, i * i % 150) for i in range(300)], RATINGS)
+    whole = opinions.with_earlier_opinion(rows)
+    # A rating is shuffled for its movie and for its user, and not saved or joined again on the way.
+    assert "SortMergeJoin" not in whole._jdf.queryExecution().executedPlan().toString()
+    expected = rows_of(whole)
+    monkeypatch.setattr(opinions, "STRETCH", 20)
+    assert rows_of(opinions.with_earlier_opinion(rows)) == expected
+
+
 def test_only_the_plain_page_of_a_movie_counts(spark):
     urls = ["/films/7", "/films/7?x=1?y", "/films/07", "/Films/7", "/films/7/", "/films/7/rate", "/films/", "/films/99999999999999999999"]
     # Log lines made up for this test.
