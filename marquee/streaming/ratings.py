@@ -11,6 +11,10 @@ from marquee.plans.loads import RATING_LINES_SQL
 from marquee.sources.files import RATING_FIELDS, parse_spaced
 from marquee.streaming.spool import start, write_batch_partition
 
+#: Parts, at most, in which the totals of all movies are kept. Every batch runs a task for each and
+#: reports it to the driver, however few lines came; a million movies are a few megabytes a part.
+STATE_PARTS = 32
+
 
 def live_movie_ratings(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Emit each movie's number of ratings and their sum whenever new lines change them.
@@ -18,14 +22,22 @@ def live_movie_ratings(lines: DataFrame, out: str, checkpoint: str, trigger: dic
     Both are kept in the checkpointed state store, one small row per movie, and
     can be added up in any order, so it does not matter when a file arrives.
     Lines that do not parse as four integers between white space are ignored.
+    A stream that goes on from an older checkpoint keeps the parts it has there.
     """
+    conf = lines.sparkSession.conf
     ratings = parse_spaced(lines, RATING_FIELDS, keep=()).where("reason IS NULL")
     totals = ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out, batch_id)
 
-    return start(totals.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, trigger)
+    # A stream takes over the settings of the session at its start.
+    parts = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", min(int(parts), STATE_PARTS))
+    try:
+        return start(totals.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, trigger)
+    finally:
+        conf.set("spark.sql.shuffle.partitions", parts)
 
 
 def read_movie_ratings(spark: SparkSession, out: str) -> DataFrame:
