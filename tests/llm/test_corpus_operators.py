@@ -41,6 +41,18 @@ def test_suffix_array():
     assert [g for g, i in zip(got, order) if suffixes[i]] == [s for s, i in zip(shared, order) if suffixes[i]]
 
 
+@pytest.mark.parametrize("depth", [1, 3, 16, 45])
+def test_suffixes_ordered_no_deeper_than_needed(depth):
+    strings = [b"banana" * 9, b"", b"ananas", b"x" + b"banana" * 8, b"b" * 50, bytes(range(256)),
+               bytes(range(99, 160)), b"a"]
+    array = SuffixArray(strings, depth)
+    starts: dict[bytes, list[int]] = {}
+    for first, s in zip(array.start.tolist(), strings):
+        for i in range(len(s) - depth + 1):
+            starts.setdefault(s[i:i + depth], []).append(first + i)
+    assert np.flatnonzero(array.repeated).tolist() == sorted(i for x in starts.values() if len(x) > 1 for i in x)
+
+
 @pytest.mark.parametrize("stretches", [1024, 2])
 def test_repeated_text(odd_docs, no_docs, odd_texts, monkeypatch, stretches):
     monkeypatch.setattr(repeated_text, "SHARD_STRETCHES", stretches)
