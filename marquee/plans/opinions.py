@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,24 +47,35 @@ def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited
 
 
-def earlier_opinion(ratings: DataFrame, key: str, name: str) -> DataFrame:
+def much_rated(ratings: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """For each of ``keys``, its values with more than ``STRETCH`` ratings; all are counted in one read and saved."""
+    spark, path = ratings.sparkSession, job_dir(ratings.sparkSession, "much_rated")
+    (ratings.select(F.posexplode(F.array(*keys)).alias("key", "id")).groupBy("key", "id").agg(F.count("*").alias("rows"))
+            .where(F.col("rows") > STRETCH).select("key", "id").write.parquet(path))
+    return [spark.read.parquet(path).where(F.col("key") == i).select(F.col("id").alias(key)) for i, key in enumerate(keys)]
+
+
+def earlier_opinion(ratings: DataFrame, key: str, name: str, stored: DataFrame, many: DataFrame) -> DataFrame:
     """Add to each rating the number and mean of its ``key``'s ratings before that second.
 
-    A key with very many ratings is cut into stretches of time, so that it does
-    not fill a task; each stretch starts from the totals of the earlier ones.
+    A key with very many ratings, one of ``many``, is cut into stretches of time, so that it
+    does not fill a task; each stretch starts from the totals of the earlier ones. These come
+    from ``stored``, the same ratings as they were read, so that added columns are not computed again.
     """
     spark, path = ratings.sparkSession, job_dir(ratings.sparkSession, f"{key}_stretches")
-    many = ratings.groupBy(key).agg(F.count("*").alias("rows")).where(F.col("rows") > STRETCH).select(key)
     steps = F.array(*(F.lit(i / 64) for i in range(1, 64)))
     # Saved, since the borders must not change between two reads.
-    (ratings.join(F.broadcast(many), key, "left_semi").groupBy(key)
-            .agg(F.percentile_approx("rating_time", steps, F.lit(1000)).alias("_borders")).write.parquet(path))
+    (stored.join(F.broadcast(many), key, "left_semi").groupBy(key)
+           .agg(F.percentile_approx("rating_time", steps, F.lit(1000)).alias("_borders")).write.parquet(path))
     stretch = F.coalesce(F.size(F.filter("_borders", lambda t: t < F.col("rating_time"))), F.lit(0))
-    rows = (ratings.join(F.broadcast(spark.read.parquet(path)), key, "left")
-                   .withColumn("_stretch", F.when(F.col("_borders").isNotNull(), stretch).otherwise(0)))
-    before = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (rows.where("_borders IS NOT NULL").groupBy(key, "_stretch").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-                   .select(key, "_stretch", F.sum("n").over(before).alias("_n"), F.sum("total").over(before).alias("_total")))
+
+    def cut(part: DataFrame) -> DataFrame:
+        return (part.join(F.broadcast(spark.read.parquet(path)), key, "left")
+                    .withColumn("_stretch", F.when(F.col("_borders").isNotNull(), stretch).otherwise(0)))
+
+    rows, before = cut(ratings), Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (cut(stored).where("_borders IS NOT NULL").groupBy(key, "_stretch").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+                          .select(key, "_stretch", F.sum("n").over(before).alias("_n"), F.sum("total").over(before).alias("_total")))
     earlier = Window.partitionBy(key, "_stretch").orderBy("rating_time").rangeBetween(Window.unboundedPreceding, -1)
     found = (rows.drop("_borders").withColumns({"_own_n": F.count("*").over(earlier), "_own_total": F.sum("rating").over(earlier)})
                  .join(F.broadcast(carried), [key, "_stretch"], "left"))
@@ -77,7 +90,9 @@ def with_earlier_opinion(ratings: DataFrame) -> DataFrame:
     Ratings without a movie, a value or a time are left out. Averages are NULL where nothing came before.
     """
     rows = ratings.select(RATING).where("movie_id IS NOT NULL AND rating IS NOT NULL AND rating_time IS NOT NULL")
-    return earlier_opinion(earlier_opinion(rows, "movie_id", "movie"), "user_id", "user")
+    movies, users = much_rated(rows, ["movie_id", "user_id"])
+    by_movie = earlier_opinion(rows, "movie_id", "movie", rows, movies)
+    return earlier_opinion(by_movie, "user_id", "user", rows, users)
 
 
 def ratings_in_context(spark: SparkSession, data_dir: str) -> DataFrame:

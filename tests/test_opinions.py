@@ -33,6 +33,24 @@ def test_a_movie_or_user_with_very_many_ratings_is_cut_by_time(spark, monkeypatc
     assert rows_of(opinions.with_earlier_opinion(rows)) == expected
 
 
+def test_ratings_are_read_once_for_all_counts_and_not_worked_out_again(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(None if i % 3 == 2 else i % 3, i % 2, i % 5, i * i % 150) for i in range(300)]
+    ratings = spark.createDataFrame(rows + rows[:9], RATINGS).mapInArrow(noted, RATINGS)
+    expected = rows_of(opinions.with_earlier_opinion(ratings))
+    assert read.value == 2 * 309  # to count both keys, and for the result
+    monkeypatch.setattr(opinions, "STRETCH", 20)
+    read.value = 0
+    assert rows_of(opinions.with_earlier_opinion(ratings)) == expected
+    assert read.value == 6 * 309  # besides, for each key the borders and the totals of its stretches
+
+
 def test_only_the_plain_page_of_a_movie_counts(spark):
     urls = ["/films/7", "/films/7?x=1?y", "/films/07", "/Films/7", "/films/7/", "/films/7/rate", "/films/", "/films/99999999999999999999"]
     # Log lines made up for this test.
