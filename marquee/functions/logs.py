@@ -42,5 +42,6 @@ def parsed_log_columns(line: Column | str) -> list[Column]:
 def request_url(line: Column | str) -> Column:
     """Second non-blank token of the request; NULL for '-', a bare method or no parse."""
     c = F.col(line) if isinstance(line, str) else line
-    tokens = F.regexp_extract_all(log_field(c, "request"), F.lit(r"(?U)\S+"), 0)
-    return F.get(tokens, 1)
+    # A line that does not parse gives an empty request, which has no tokens; so one match of the line is enough.
+    request = F.regexp_extract(c, COMBINED_LOG_PATTERN, LOG_FIELDS.index("request") + 1)
+    return F.get(F.regexp_extract_all(request, F.lit(r"(?U)\S+"), 0), 1)

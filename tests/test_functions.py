@@ -104,6 +104,16 @@ def test_log_lines(spark):
         assert r.host is None and r.status is None and r.url is None
 
 
+def test_a_log_line_is_matched_once_for_its_url(spark):
+    # Log lines made up for the test: no match, NULL, a blank request, and one where wide blanks part the tokens.
+    log = '1.2.3.4 - - [02/Mar/2026:00:00:01 +0000] "{}" 200 12 "-" "a"'
+    lines = ['GET /x "a"', None, log.format(" "), log.format(""), log.format("\u2003GET\u2003\u2003/x\u2003y"), log.format("GET /x")]
+    df = _one_col(spark, lines).select(request_url("v").alias("url"))
+    assert [r.url for r in df.collect()] == [None, None, None, None, "/x", "/x"]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" not in plan and plan.count("regexp_extract(") == 1
+
+
 def test_no_python_udf_in_batch_expressions(spark):
     df = _one_col(spark, ["x"]).select(words("v"), single_separator_tokens("v"),
                                        release_date("v"), request_url("v"), ascii_only("v"))
